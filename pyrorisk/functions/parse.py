@@ -42,17 +42,17 @@ def decimal_or_zero(col: Column | str) -> Column:
 def iso_date_prefix(col: Column | str) -> Column:
     """A real calendar date written YYYY-MM-DD (any time of day after a space is ignored), else NULL."""
     c = _col(col)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def is_compact_date(col: Column | str) -> Column:
     c = _col(col)
-    return c.rlike(COMPACT_DATE_PATTERN) & F.try_to_date(c, F.lit("yyyyMMdd")).isNotNull()
+    return c.rlike(COMPACT_DATE_PATTERN) & F.try_to_date(c, "yyyyMMdd").isNotNull()
 
 
 def compact_date_or_null(col: Column | str) -> Column:
     c = _col(col)
-    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
 def utc_date(ts: Column | str) -> Column:
