@@ -157,3 +157,72 @@ def approx_daily_active_municipalities(detections: DataFrame, rsd: float = 0.02)
     ).agg(
         F.approx_count_distinct("municipality_id", rsd).alias("active_municipalities"),
     )
+
+
+# Reference SQL (DuckDB) for the detection roll-ups, over a view named fire_detections.
+_WS = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DEDUPE_DETECTIONS_SQL = """
+SELECT * EXCLUDE (_rn, _n), (_n - 1)::BIGINT AS redeliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY detection_id ORDER BY received_at,
+           region NULLS FIRST, biome NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST,
+           frp_mw NULLS FIRST, confidence NULLS FIRST) AS _rn,
+         count(*) OVER (PARTITION BY detection_id) AS _n
+  FROM fire_detections
+) WHERE _rn = 1
+"""
+
+DETECTION_LATENCY_PROFILE_SQL = f"""
+WITH d AS ({DEDUPE_DETECTIONS_SQL}),
+l AS (SELECT satellite, (epoch_us(received_at) - epoch_us(detected_at)) / 3600000000.0 AS h FROM d)
+SELECT satellite, count(*)::BIGINT AS detections, min(h) AS min_hours, avg(h) AS mean_hours,
+       quantile_cont(h, 0.5) AS median_hours, max(h) AS max_hours,
+       count(*) FILTER (WHERE h >= 24)::BIGINT AS late_detections,
+       count(*) FILTER (WHERE h >= 24) / count(*) AS late_share
+FROM l GROUP BY satellite
+"""
+
+DAILY_DETECTION_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT detection_id, detected_at, received_at,
+         regexp_replace(region, '^{_WS}+|{_WS}+$', '', 'g') AS region,
+         regexp_replace(biome, '^{_WS}+|{_WS}+$', '', 'g') AS biome
+  FROM fire_detections
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY detection_id
+            ORDER BY received_at, region NULLS FIRST, biome NULLS FIRST) AS _rn FROM t
+)
+SELECT CAST(timezone('UTC', detected_at) AS DATE) AS obs_date, region, biome, count(*)::BIGINT AS hotspots
+FROM f WHERE _rn = 1 GROUP BY ALL
+"""
+
+MONTHLY_DETECTION_TOTALS_SQL = f"""
+WITH c AS ({DAILY_DETECTION_COUNTS_SQL}),
+m AS (SELECT last_day(d::DATE) AS month_end FROM range(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 MONTH) r(d)),
+b AS (SELECT DISTINCT biome FROM c),
+s AS (SELECT last_day(obs_date) AS month_end, biome, sum(hotspots) AS n FROM c GROUP BY ALL)
+SELECT m.month_end, b.biome, coalesce(s.n, 0)::BIGINT AS detections
+FROM m CROSS JOIN b LEFT JOIN s ON s.month_end = m.month_end AND s.biome IS NOT DISTINCT FROM b.biome
+"""
+
+DETECTIONS_BY_SATELLITE_DAY_SQL = f"""
+WITH d AS ({DEDUPE_DETECTIONS_SQL})
+SELECT satellite, CAST(timezone('UTC', detected_at) AS DATE) AS obs_date, count(*)::BIGINT AS detections,
+       count(*) FILTER (WHERE daynight = 'D')::BIGINT AS day_detections, avg(frp_mw) AS mean_frp_mw,
+       count(*) FILTER (WHERE frp_mw IS NULL)::BIGINT AS frp_missing
+FROM d GROUP BY ALL
+"""
+
+HOT_MUNICIPALITY_RANKING_SQL = f"""
+WITH d AS ({DEDUPE_DETECTIONS_SQL}),
+g AS (
+  SELECT municipality_id, count(*) AS detections,
+         arg_min(municipality, (-epoch_us(received_at), municipality)) AS municipality
+  FROM d GROUP BY municipality_id
+), r AS (
+  SELECT *, row_number() OVER (ORDER BY detections DESC, municipality_id) AS rank,
+         detections / (SELECT count(*) FROM d) AS share FROM g
+)
+SELECT rank::INTEGER AS rank, municipality_id, municipality, detections::BIGINT AS detections, share
+FROM r WHERE rank <= 20
+"""

@@ -169,7 +169,7 @@ WITH t AS (
       CASE WHEN region IS NULL THEN 'null_region' END,
       CASE WHEN d IS NOT NULL AND (year IS NULL OR month IS NULL OR year <> year(d) OR month <> month(d))
            THEN 'calendar_mismatch' END
-    ], x -> x IS NOT NULL) AS reasons
+    ], lambda x: x IS NOT NULL) AS reasons
   FROM t
 )
 SELECT * FROM r WHERE len(reasons) > 0

@@ -97,9 +97,8 @@ def impute_weather_gaps(df: DataFrame, cols: list[str] | None = None, by: str =
         for c in cols
     ])
     fills = group_stats.crossJoin(overall).select(
-        by, *[F.coalesce(F.col(f"_g_{c}"), F.col(f"_o_{c}")).alias(f"_f_{c}") for c in cols])
-    joined = df.join(fills, df[by].eqNullSafe(fills[by]), "left").select(
-        *[df[c] for c in df.columns], *[fills[f"_f_{c}"] for c in cols])
+        F.col(by).alias("_key"), *[F.coalesce(F.col(f"_g_{c}"), F.col(f"_o_{c}")).alias(f"_f_{c}") for c in cols])
+    joined = df.join(fills, F.col(by).eqNullSafe(F.col("_key")), "left").drop("_key")
     imputed = F.lit(False)
     for c in cols:
         imputed = imputed | F.col(c).isNull()
@@ -236,3 +235,62 @@ def build_risk_panel(hotspots_raw: DataFrame, payloads: DataFrame, sites: DataFr
 def panel_sort_order() -> list[Column]:
     """The stored order of the panel: region (NULL last), biome, date, then the tie-breakers."""
     return [F.asc_nulls_last("region"), F.asc("biome"), F.asc("obs_date"), F.asc("hotspots"), F.asc("site")]
+
+
+# Reference SQL (DuckDB) for the panel steps, over views hotspot_daily,
+# weather_payloads and weather_sites. Frames are written out in full.
+def _panel_sql(scope: str, clean_sql: str, weather_sql: str) -> str:
+    series = "PARTITION BY region, biome ORDER BY obs_date, hotspots, loaded_at"
+    biome = "PARTITION BY biome ORDER BY region NULLS LAST, obs_date, hotspots, loaded_at"
+    seq = biome if scope == "biome" else series
+    vals = WEATHER_VALUES
+    return f"""
+WITH clean AS ({clean_sql}),
+w AS ({weather_sql}),
+j AS (
+  SELECT c.*, w.site, w.lat, w.lon, {", ".join(f"w.{v}" for v in vals)}
+  FROM clean c LEFT JOIN w ON c.obs_date = w.obs_date AND c.biome = w.biome
+),
+g AS (SELECT biome, count(*) AS _n, {", ".join(f"avg({v}) AS {v}" for v in vals)} FROM j GROUP BY biome),
+o AS (SELECT {", ".join(f"sum({v} * _n) FILTER (WHERE {v} IS NOT NULL) / sum(_n) FILTER (WHERE {v} IS NOT NULL) AS {v}" for v in vals)} FROM g),
+i AS (
+  SELECT j.* REPLACE ({", ".join(f"coalesce(j.{v}, g.{v}, o.{v}) AS {v}" for v in vals)})
+  FROM j JOIN g ON j.biome = g.biome CROSS JOIN o
+),
+n AS (SELECT *, row_number() OVER ({seq}) AS _rn FROM i),
+f AS (
+  SELECT *,
+    coalesce(lag(hotspots) OVER ({series}), 0) AS hotspots_lag1,
+    coalesce(sum(hotspots) OVER ({series} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) AS hotspots_sum7,
+    coalesce(avg(hotspots) OVER ({series} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) AS hotspots_mean7,
+    coalesce(avg(hotspots) OVER ({series} ROWS BETWEEN 15 PRECEDING AND 1 PRECEDING), 0) AS hotspots_mean15,
+    coalesce(sum(precip_mm) OVER ({seq} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) AS precip_sum7,
+    coalesce(avg(humidity_pct) OVER ({seq} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), humidity_pct) AS humidity_mean7,
+    coalesce(avg(temp_c) OVER ({seq} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), temp_c) AS temp_mean7,
+    (_rn - coalesce(max(CASE WHEN coalesce(precip_mm, 0) >= 1.0 THEN _rn END)
+        OVER ({seq} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0))::BIGINT AS dry_streak,
+    lead(hotspots) OVER ({series}) AS hotspots_next
+  FROM n
+),
+k AS (SELECT * FROM f WHERE hotspots_next IS NOT NULL AND region IS NOT NULL),
+t AS (SELECT *, quantile_cont(hotspots_next, 0.75) OVER (PARTITION BY biome) AS risk_threshold FROM k)
+SELECT obs_date, year::INTEGER AS year, month::INTEGER AS month, region, biome, hotspots, site, lat, lon,
+       {", ".join(vals)}, hotspots_lag1, hotspots_sum7, hotspots_mean7, hotspots_mean15,
+       precip_sum7, humidity_mean7, temp_mean7, dry_streak, hotspots_next, risk_threshold,
+       (hotspots_next >= risk_threshold)::INTEGER AS high_risk, day_of_year::INTEGER AS day_of_year
+FROM t
+"""
+
+
+def _reference_sql() -> dict[str, str]:
+    from pyrorisk.operators.hotspots import CLEAN_HOTSPOT_ROWS_SQL
+    from pyrorisk.operators.weather import PRIMARY_WEATHER_SQL
+
+    return {
+        "biome": _panel_sql("biome", CLEAN_HOTSPOT_ROWS_SQL, PRIMARY_WEATHER_SQL),
+        "series": _panel_sql("series", CLEAN_HOTSPOT_ROWS_SQL, PRIMARY_WEATHER_SQL),
+    }
+
+
+BUILD_RISK_PANEL_SQL = _reference_sql()["biome"]
+BUILD_RISK_PANEL_SERIES_SCOPE_SQL = _reference_sql()["series"]

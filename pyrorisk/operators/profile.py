@@ -182,3 +182,46 @@ def scatter_sample(panel: DataFrame, n: int = 2000, seed: int = 42, cols: list[s
 def panel_preview(panel: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in stored order: region (NULL last), biome, date, count."""
     return panel.orderBy(F.asc_nulls_last("region"), "biome", "obs_date", "hotspots").limit(n)
+
+
+# Reference SQL (DuckDB) for the panel profiles, given the panel's own SQL.
+def _corr_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (
+        f"SELECT '{a}' AS x, '{b}' AS y, CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+        f"AND stddev_samp({a}) FILTER (WHERE {both}) > 0 AND stddev_samp({b}) FILTER (WHERE {both}) > 0 "
+        f"THEN greatest(-1.0, least(1.0, corr({b}, {a}) FILTER (WHERE {both}))) END AS r FROM p"
+    )
+
+
+def reference_sql(panel_sql: str) -> dict[str, str]:
+    p = f"WITH p AS ({panel_sql})\n"
+    corr = "\nUNION ALL ".join(_corr_sql(a, b) for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS)
+    means = ", ".join(f"round_even(avg({c}), 2) AS {c}" for c in BIOME_PROFILE_COLUMNS)
+    return {
+        "class_distribution": p + """
+SELECT high_risk, count(*)::BIGINT AS rows, count(*) / (SELECT count(*) FROM p) AS share FROM p GROUP BY high_risk""",
+        "panel_summary": p + """
+SELECT count(*)::BIGINT AS rows, 28 AS columns, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       sum(hotspots)::DOUBLE AS total_hotspots, count(DISTINCT biome)::BIGINT AS biomes,
+       count(DISTINCT region)::BIGINT AS regions
+FROM p""",
+        "distinct_keys": p + """,
+k AS (SELECT 'region' AS key_column, region AS value FROM p UNION ALL SELECT 'biome', biome FROM p),
+c AS (SELECT key_column, value, count(*)::BIGINT AS rows FROM k GROUP BY ALL)
+SELECT *, (count(*) OVER (PARTITION BY key_column))::BIGINT AS distinct_values FROM c""",
+        "monthly_hotspot_totals": p + """,
+b AS (SELECT date_trunc('month', min(obs_date)) AS lo, date_trunc('month', max(obs_date)) AS hi FROM p),
+m AS (SELECT last_day(r.d::DATE) AS month_end FROM b, range(b.lo, b.hi + INTERVAL 1 MONTH, INTERVAL 1 MONTH) r(d)),
+s AS (SELECT last_day(obs_date) AS month_end, sum(hotspots) AS h FROM p GROUP BY 1)
+SELECT m.month_end, coalesce(s.h, 0)::DOUBLE AS hotspots FROM m LEFT JOIN s USING (month_end)""",
+        "biome_profile": p + f""",
+g AS (SELECT biome, {means} FROM p GROUP BY biome)
+SELECT *, (row_number() OVER (ORDER BY high_risk DESC NULLS LAST, biome))::INTEGER AS rank FROM g""",
+        "dry_streak_correlation": p + "SELECT count(*) FILTER (WHERE dry_streak IS NOT NULL AND hotspots IS NOT NULL)::BIGINT AS pairs, r FROM ("
+        + _corr_sql("dry_streak", "hotspots") + ") c, p GROUP BY r",
+        "feature_correlation_matrix": p + f"""
+SELECT x, y, r, replace(x, '_', ' ') AS x_label, replace(y, '_', ' ') AS y_label FROM (
+{corr}
+)""",
+    }

@@ -242,3 +242,98 @@ def weather_coverage(payloads: DataFrame, period_start: str = "2025-01-01", peri
         F.size(F.filter(numbers, lambda v: v.isNull())).cast("bigint").alias("null_days"),
         (period_days - F.size(in_period)).cast("bigint").alias("absent_days"),
     )
+
+
+# Reference SQL (DuckDB) over views weather_payloads and weather_sites, stating the
+# same rules with DuckDB's JSON functions.
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_CODES = "['T2M', 'T2M_MAX', 'T2M_MIN', 'RH2M', 'PRECTOTCORR', 'WS10M']"
+
+PAYLOAD_STATUS_SQL = f"""
+WITH p AS (
+  SELECT payload_id, site_id, fetched_at, http_status, TRY_CAST(body AS JSON) AS doc,
+         coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false) AS is_obj
+  FROM weather_payloads
+), q AS (
+  SELECT *, CASE WHEN is_obj THEN json_extract(doc, '$.properties.parameter') END AS params FROM p
+), r AS (
+  SELECT *, CASE WHEN params IS NOT NULL AND json_type(params) = 'OBJECT' THEN json_keys(params) END AS codes FROM q
+), s AS (
+  SELECT *,
+    list_filter({_CODES}, lambda x: NOT list_contains(coalesce(codes, []), x)) AS absent,
+    flatten(list_transform(coalesce(codes, []),
+        lambda c: coalesce(json_keys(json_extract(params, '$."' || c || '"')), []))) AS date_keys
+  FROM r
+)
+SELECT payload_id, site_id, fetched_at, params,
+  CASE WHEN http_status <> 200 THEN 'http_error'
+       WHEN NOT is_obj THEN 'not_json'
+       WHEN codes IS NULL OR len(codes) = 0 THEN 'no_parameters'
+       WHEN len(absent) > 0 THEN 'missing_parameter'
+       WHEN list_bool_or(list_transform(date_keys,
+            lambda k: NOT (regexp_full_match(k, '[0-9]{{8}}') AND try_strptime(k, '%Y%m%d') IS NOT NULL))) THEN 'bad_date'
+       ELSE 'valid' END AS status,
+  absent
+FROM s
+"""
+
+VALIDATE_WEATHER_PAYLOADS_SQL = f"""
+WITH s AS ({PAYLOAD_STATUS_SQL}),
+l AS (SELECT site_id, arg_max(payload_id, (fetched_at, payload_id)) AS latest FROM s WHERE status = 'valid' GROUP BY site_id)
+SELECT payload_id, s.site_id, status,
+       CASE WHEN status = 'missing_parameter' THEN absent ELSE []::VARCHAR[] END AS missing,
+       (status = 'valid' AND payload_id <> l.latest) AS superseded
+FROM s LEFT JOIN l ON s.site_id = l.site_id
+"""
+
+USED_PAYLOADS_SQL = f"""
+SELECT * FROM ({PAYLOAD_STATUS_SQL}) WHERE status = 'valid'
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
+
+
+def _leaf_sql(code: str) -> str:
+    v = f"""json_extract_string(params, '$."{code}"."' || date_key || '"')"""
+    return f"CASE WHEN regexp_full_match({v}, '{_NUMBER_RE}') THEN TRY_CAST({v} AS DOUBLE) END"
+
+
+BUILD_WEATHER_TABLE_SQL = f"""
+WITH u AS ({USED_PAYLOADS_SQL}),
+d AS (
+  SELECT site_id, params, unnest(list_distinct(flatten([
+    {", ".join(f"coalesce(json_keys(params, '$.\"{c}\"'), [])" for c in PARAMETERS)}
+  ]))) AS date_key
+  FROM u
+), v AS (
+  SELECT site_id, CASE WHEN regexp_full_match(date_key, '[0-9]{{8}}') THEN try_strptime(date_key, '%Y%m%d')::DATE END AS obs_date,
+    {", ".join(f"{_leaf_sql(code)} AS {name}" for code, name in PARAMETER_COLUMNS)}
+  FROM d
+)
+SELECT v.site_id, obs_date, s.biome, s.site, s.lat, s.lon,
+       temp_c, temp_max_c, temp_min_c, humidity_pct, precip_mm, wind_ms, wind_ms * 3.6 AS wind_kmh
+FROM v JOIN weather_sites s ON v.site_id = s.site_id
+"""
+
+PRIMARY_WEATHER_SQL = f"""
+SELECT w.* FROM ({BUILD_WEATHER_TABLE_SQL}) w
+WHERE w.site_id IN (SELECT site_id FROM weather_sites WHERE is_primary)
+"""
+
+WEATHER_LONG_READINGS_SQL = f"""
+WITH v AS (SELECT * FROM ({PAYLOAD_STATUS_SQL}) WHERE status = 'valid'),
+c AS (SELECT payload_id, site_id, params, unnest(json_keys(params)) AS parameter FROM v),
+k AS (SELECT payload_id, site_id, params, parameter,
+             unnest(json_keys(json_extract(params, '$."' || parameter || '"'))) AS date_key FROM c),
+t AS (SELECT *, json_extract_string(params, '$."' || parameter || '"."' || date_key || '"') AS leaf FROM k)
+SELECT payload_id, site_id, parameter,
+       CASE WHEN regexp_full_match(date_key, '[0-9]{{8}}') THEN try_strptime(date_key, '%Y%m%d')::DATE END AS obs_date,
+       CASE WHEN regexp_full_match(leaf, '{_NUMBER_RE}') THEN TRY_CAST(leaf AS DOUBLE) END AS value
+FROM t
+"""
+
+WEATHER_REQUESTS_SQL = """
+SELECT site_id, lat AS latitude, lon AS longitude, '20250101' AS start_date, '20250630' AS end_date,
+       'T2M,T2M_MAX,T2M_MIN,RH2M,PRECTOTCORR,WS10M' AS parameters, 'AG' AS community,
+       'JSON' AS response_format, 'UTC' AS time_standard
+FROM weather_sites
+"""
