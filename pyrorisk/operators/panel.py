@@ -181,6 +181,24 @@ def biome_risk_thresholds(labels: DataFrame) -> DataFrame:
     )
 
 
+def approx_biome_thresholds(clean: DataFrame, quantile: float = RISK_QUANTILE, accuracy: int = 10_000) -> DataFrame:
+    """Per biome, an approximate ``quantile`` of next-observation counts for very large panels.
+
+    ``percentile_approx`` keeps a bounded sketch per biome instead of every value, so
+    one huge biome needs no exact sort; the returned value is one of the observed next
+    counts whose rank is within ``n / accuracy`` of ``quantile * n`` (1e-4 n by default).
+    Row counts and the rows reaching the threshold are exact.
+    """
+    kept = next_observation(clean).where(F.col("hotspots_next").isNotNull() & F.col("region").isNotNull())
+    thresholds = kept.groupBy("biome").agg(
+        F.percentile_approx("hotspots_next", quantile, accuracy).cast("double").alias("risk_threshold"))
+    return kept.join(thresholds, "biome").groupBy("biome").agg(
+        F.first("risk_threshold").alias("risk_threshold"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("hotspots_next") >= F.col("risk_threshold")).alias("high_risk_rows"),
+    )
+
+
 def biome_high_risk_rate(labels: DataFrame) -> DataFrame:
     """Share of high-risk rows per biome, ranked highest first (ties by biome)."""
     rates = labels.groupBy("biome").agg(

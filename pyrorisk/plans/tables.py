@@ -7,7 +7,10 @@ collected; the caller runs or writes the returned DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pyrorisk.operators import detections as det
 from pyrorisk.operators import forecasts as fc
@@ -15,7 +18,9 @@ from pyrorisk.operators import hotspots as hs
 from pyrorisk.operators import panel as pn
 from pyrorisk.operators import profile as pf
 from pyrorisk.operators import weather as wx
+from pyrorisk.session import checkpoint_dir
 from pyrorisk.sources.tables import read_table
+from pyrorisk.streaming import jobs as stream_jobs
 
 
 def _hotspots(spark: SparkSession, base: str) -> DataFrame:
@@ -74,6 +79,25 @@ def build_weather_table(spark: SparkSession, base: str) -> DataFrame:
     return wx.build_weather_table(_payloads(spark, base), _sites(spark, base))
 
 
+UPSERT_CUTOFF = "2025-07-10 00:00:00"
+
+
+def upsert_weather_table(spark: SparkSession, base: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Build the weather table from fetches before ``cutoff``, then merge the later fetches into it.
+
+    The merge is run twice to show that a repeated merge changes nothing; the
+    result equals :func:`build_weather_table` over all payloads. The store lives in a
+    fresh folder under the session's checkpoint folder.
+    """
+    payloads = _payloads(spark, base)
+    out = f"{checkpoint_dir(spark).rstrip('/')}/weather-store-{uuid.uuid4().hex}"
+    before = F.col("fetched_at") < F.to_timestamp(F.lit(cutoff))
+    stream_jobs.merge_weather_fetches(payloads.where(before), out, 0)
+    stream_jobs.merge_weather_fetches(payloads.where(~before), out, 1)
+    stream_jobs.merge_weather_fetches(payloads.where(~before), out, 1)
+    return stream_jobs.weather_table(spark, _sites(spark, base), out)
+
+
 def primary_weather(spark: SparkSession, base: str) -> DataFrame:
     return wx.primary_weather(_payloads(spark, base), _sites(spark, base))
 
@@ -112,6 +136,10 @@ def biome_risk_thresholds(spark: SparkSession, base: str) -> DataFrame:
     return pn.biome_risk_thresholds(next_day_risk_labels(spark, base))
 
 
+def approx_biome_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    return pn.approx_biome_thresholds(clean_hotspot_rows(spark, base))
+
+
 def biome_high_risk_rate(spark: SparkSession, base: str) -> DataFrame:
     return pn.biome_high_risk_rate(next_day_risk_labels(spark, base))
 
