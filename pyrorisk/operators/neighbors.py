@@ -45,7 +45,9 @@ def local_top_k(k: int):
 
     def run(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or train.empty:
-            return pd.DataFrame({f.name: [] for f in CANDIDATE_SCHEMA.fields})
+            return pd.DataFrame({"row_id": pd.Series([], dtype="int64"), "dist": pd.Series([], dtype="float64"),
+                                 "n_region": pd.Series([], dtype="object"), "n_biome": pd.Series([], dtype="object"),
+                                 "n_obs_date": pd.Series([], dtype="object"), "n_label": pd.Series([], dtype="int32")})
         train = train.sort_values(["region", "biome", "obs_date", "label"], kind="mergesort").reset_index(drop=True)
         tx = np.vstack(train["f"].to_numpy()).astype(np.float64)
         qx = np.vstack(queries["f"].to_numpy()).astype(np.float64)

@@ -225,3 +225,33 @@ SELECT x, y, r, replace(x, '_', ' ') AS x_label, replace(y, '_', ' ') AS y_label
 {corr}
 )""",
     }
+
+
+def profile_tables(panel: DataFrame, raw_hotspots: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every exploratory table behind the panel's charts, all over the same (persisted) panel."""
+    tables = {
+        "panel_summary": panel_summary(panel),
+        "class_distribution": class_distribution(panel),
+        "distinct_keys": distinct_keys(panel),
+        "null_profile": null_profile(panel, "panel"),
+        "describe_numeric": describe_numeric(panel),
+        "monthly_hotspot_totals": monthly_totals(panel),
+        "biome_profile": biome_profile(panel),
+        "dry_streak_correlation": pair_correlation(panel),
+        "feature_correlation_matrix": correlation_matrix(panel),
+        "scatter_sample": scatter_sample(panel),
+        "panel_preview": panel_preview(panel),
+    }
+    if raw_hotspots is not None:
+        tables["raw_null_profile"] = null_profile(raw_hotspots, "hotspot_daily")
+    return tables
+
+
+def profile_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """All profile tables as one long table: (profile, row as JSON), for a single write or review."""
+    parts = [df.select(F.lit(name).alias("profile"), F.to_json(F.struct(*df.columns)).alias("row"))
+             for name, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

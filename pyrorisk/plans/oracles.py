@@ -24,6 +24,7 @@ def reference_sql() -> dict[str, str]:
         "validate_weather_payloads": wx.VALIDATE_WEATHER_PAYLOADS_SQL,
         "weather_long_readings": wx.WEATHER_LONG_READINGS_SQL,
         "build_weather_table": wx.BUILD_WEATHER_TABLE_SQL,
+        "upsert_weather_table": wx.BUILD_WEATHER_TABLE_SQL,
         "build_risk_panel": pn.BUILD_RISK_PANEL_SQL,
         "build_risk_panel_series_scope": pn.BUILD_RISK_PANEL_SERIES_SCOPE_SQL,
         "dedupe_detections": det.DEDUPE_DETECTIONS_SQL,

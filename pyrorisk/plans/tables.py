@@ -278,3 +278,20 @@ def scatter_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def panel_preview(spark: SparkSession, base: str) -> DataFrame:
     return pf.panel_preview(build_risk_panel(spark, base))
+
+
+def profile_panel(spark: SparkSession, base: str) -> DataFrame:
+    """Every exploratory table in one run: the panel is built once and checkpointed, then profiled."""
+    panel = build_risk_panel(spark, base)
+    checkpoint_dir(spark)
+    persisted = panel.checkpoint(eager=True)
+    return pf.profile_rows(pf.profile_tables(persisted, _hotspots(spark, base)))
+
+
+def write_panel_profile(spark: SparkSession, base: str, out: str) -> None:
+    """Write each exploratory table to ``<out>/<profile>`` as Parquet, from one persisted panel."""
+    panel = build_risk_panel(spark, base)
+    checkpoint_dir(spark)
+    persisted = panel.checkpoint(eager=True)
+    for name, df in pf.profile_tables(persisted, _hotspots(spark, base)).items():
+        df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
