@@ -21,8 +21,11 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/batch_id={batch_id}")
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -36,7 +39,7 @@ class BatchLog:
             if schema is None:
                 raise FileNotFoundError(self.root)
             return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-        reader = self.spark.read
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.root).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
