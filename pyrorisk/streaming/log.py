@@ -43,6 +43,21 @@ class BatchLog:
         return reader.parquet(self.root).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
+def newest_batch(log: BatchLog) -> DataFrame | None:
+    """The rows of the highest batch id in the log, read from that one folder; None before the first batch."""
+    if not log.exists():
+        return None
+    jvm = log.spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log.root)
+    fs = path.getFileSystem(log.spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+           if st.isDirectory() and st.getPath().getName().startswith("batch_id=")]
+    if not ids:
+        return None
+    newest = max(ids)
+    return log.spark.read.parquet(f"{log.root}/batch_id={newest}").withColumn("batch_id", F.lit(newest).cast("long"))
+
+
 def latest_per_key(log: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``version`` tuple (then the latest batch)."""
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
