@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrorisk.llm import byte_bpe, license_scan, packing, quality_rules, token_files, token_rollup, vector_search
+from pyrorisk.llm import (byte_bpe, language_model, license_scan, near_duplicates, packing, quality_rules, repeated_text,
+                          token_files, token_rollup, vector_search)
+from pyrorisk.llm.components import staged
 from pyrorisk.llm.encoding import token_file
 from pyrorisk.session import checkpoint_dir
 from pyrorisk.sources import read_table
@@ -27,6 +29,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text repeats 400 bytes or more of another place, and a digest of what is left."""
+    cleaned = repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each text under a hierarchical Pitman-Yor model and under a unigram model."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, and whether it is the one that stays."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each text's byte-level BPE ids and of the bytes that they decode to."""
     ranks = token_file("byte_bpe_50k.tiktoken")
@@ -63,8 +82,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules, and whether each document is kept."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    checkpoint_dir(spark)
-    measured = quality_rules.measure_documents(documents).drop("text").checkpoint()
+    measured = staged(quality_rules.measure_documents(documents).drop("text"), "measured")
     return quality_rules.judge_documents(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
