@@ -7,7 +7,7 @@ registers, corrected for chance collisions, estimates their similarity and rules
 of the wrong ones out; the rest are compared on their full shingle sets.
 
 Equal sets are one node from the start. In a band that many nodes share, each is first
-compared with the band's least node alone. Only nodes that this leaves in different
+compared with one node of the band alone. Only nodes that this leaves in different
 components are then compared with each other, so a large group of copies costs one
 comparison per member instead of one per pair.
 """
@@ -34,6 +34,10 @@ COLLISION = 2.0 ** -MANTISSA_BITS / 3
 #: Standard deviations below the threshold at which an estimate still counts as a candidate.
 DEVIATIONS = 6
 
+#: Nodes that a member of many shared bands is compared with at first.
+CENTRES = 6
+#: Sketches of one band that meet in a task.
+BLOCK = 2048
 SLICE_BYTES = 2 << 20
 _VALUE_BITS = 50
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -116,24 +120,73 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                                        "set_id bigint, n_shingles bigint, registers binary")
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (u, v) of nodes whose estimated similarity may reach the threshold."""
+def _may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the estimated similarity of sketches may reach the threshold."""
     least = MIN_PERCENT / 100
     least -= DEVIATIONS * np.sqrt(least * (1 - least) / REGISTERS)
+    return ((a == b).mean(-1) - COLLISION) / (1 - COLLISION) >= least
+
+
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
+
+def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (u, v) of nodes whose sketches are similar enough."""
     def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("a", "b"))
-            similarity = ((a == b).mean(1) - COLLISION) / (1 - COLLISION)
-            yield batch.select(["u", "v"]).filter(pa.array(similarity >= least))
+            yield batch.select(["u", "v"]).filter(pa.array(_may_be_similar(_registers(batch.column("a")), _registers(batch.column("b")))))
 
     sides = (pairs.join(nodes.select(F.col("node").alias("u"), F.col("registers").alias("a")), "u")
              .join(nodes.select(F.col("node").alias("v"), F.col("registers").alias("b")), "v"))
     return sides.select("u", "v", "a", "b").mapInArrow(estimated, "u bigint, v bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (u, v) of text ids whose full shingle sets are similar enough."""
+def _likely_across(members: DataFrame) -> DataFrame:
+    """Pairs (u, v) of similar sketches with one key and different roots, from ``members`` (key, node, root, registers).
+
+    Members of a key are dealt to blocks of about BLOCK, and every two blocks meet in one
+    task, which compares the sketches in place: only similar pairs become rows.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
+    dealt = (members.join(sizes, "key").withColumn("_own", own)
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .select("key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "node", "root", "registers"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table) -> pa.RecordBatch:
+            cells = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
+            starts = np.flatnonzero(np.append(True, (cells[:, 1:] != cells[:, :-1]).any(0)))
+            node, root, registers = table["node"].to_numpy(), table["root"].to_numpy(), _registers(table["registers"])
+            found = [np.zeros((2, 0), np.int64)]
+            for start, end in zip(starts, np.append(starts[1:], len(node))):
+                for i in range(start, end - 1):
+                    rest = i + 1 + np.flatnonzero(root[i + 1:end] != root[i])
+                    rest = rest[_may_be_similar(registers[i], registers[rest])]
+                    found.append(np.stack([np.maximum(node[i], node[rest]), np.minimum(node[i], node[rest])]))
+            u, v = np.concatenate(found, axis=1)
+            return pa.RecordBatch.from_pydict({"u": u, "v": v})
+
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            last = [table[c][-1].as_py() for c in ("key", "low", "high")] if table.num_rows else []
+            whole = table.num_rows
+            while whole and [table[c][whole - 1].as_py() for c in ("key", "low", "high")] == last:
+                whole -= 1
+            if whole:
+                yield pairs(table.slice(0, whole))
+            held = table.slice(whole)
+        if held is not None and held.num_rows:
+            yield pairs(held)
+
+    return (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+            .mapInArrow(compared, "u bigint, v bigint").distinct())
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (u, v) of nodes in ``texts`` (node, text) whose full shingle sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
@@ -147,10 +200,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     similar.append(100 * shared >= MIN_PERCENT * (len(both) - shared))
                 yield part.select(["u", "v"]).filter(pa.array(similar, pa.bool_()))
 
-    needed = pairs.select("u").union(pairs.select("v")).distinct()
-    texts = (docs.select(F.xxhash64("text").alias("u"), "text").join(needed, "u", "left_semi")
-             .groupBy("u").agg(F.first("text").alias("a")))
-    sides = pairs.join(texts, "u").join(texts.select(F.col("u").alias("v"), F.col("a").alias("b")), "v")
+    sides = (pairs.join(texts.select(F.col("node").alias("u"), F.col("text").alias("a")), "u")
+             .join(texts.select(F.col("node").alias("v"), F.col("text").alias("b")), "v"))
     return sides.select("u", "v", "a", "b").mapInArrow(compared, "u bigint, v bigint")
 
 
@@ -171,23 +222,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND))))
     keys = nodes.select("node", F.explode(bands).alias("key"))
-    least = keys.groupBy("key").agg(F.min("node").alias("v"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Bands take their least node in one of CENTRES orders, so that members of a large group meet several others.
+    flip = F.xxhash64(F.pmod("key", F.lit(CENTRES)))
+    least = (keys.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(flip)).alias("v"), F.count("*").alias("n")).filter("n > 1")
+             .select("key", F.col("v").bitwiseXOR(flip).alias("v")))
     shared = staged(keys.join(least, "key"), "bands")
 
     first = staged(_likely(shared.filter("node <> v").select(F.col("node").alias("u"), "v").distinct(), nodes), "pairs")
-    links = staged(_confirmed(first, docs), "links")
+    texts = staged(docs.select(F.xxhash64("text").alias("node"), "text").join(shared.select("node").distinct(), "node", "left_semi")
+                   .groupBy("node").agg(F.first("text").alias("text")), "texts")
+    links = staged(_confirmed(first, texts), "links")
     roots = connected_components(links)
 
     # Bands whose nodes are not yet all in one component.
     placed = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("key").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).filter("_a <> _b").select("key")
-    apart = staged(placed.join(split, "key", "left_semi"), "apart")
-    other = apart.select(F.col("key").alias("_key"), F.col("node").alias("v"), F.col("root").alias("_root"))
-    across = (apart.join(other, (F.col("key") == F.col("_key")) & (F.col("root") < F.col("_root")))
-              .select(F.greatest("node", "v").alias("u"), F.least("node", "v").alias("v")).distinct())
+    apart = placed.join(split, "key", "left_semi").join(nodes.select("node", "registers"), "node")
     tried = first.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    second = staged(_likely(across.join(tried, ["u", "v"], "left_anti"), nodes), "pairs")
-    roots = connected_components(links.union(_confirmed(second, docs)))
+    second = staged(_likely_across(apart).join(tried, ["u", "v"], "left_anti"), "pairs")
+    roots = connected_components(links.union(_confirmed(second, texts)))
 
     placed = nodes.join(roots, "node", "left").select("set_id", "doc_id", F.coalesce("root", "node").alias("root"))
     names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
