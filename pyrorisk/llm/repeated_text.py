@@ -30,6 +30,7 @@ SLICE_BYTES = 1 << 20
 SORT_ROWS = 8192
 #: Larger groups are resolved by counting the hashes of all their strings of WIDTH bytes.
 MAX_GROUP = 8192
+SPAN = 32
 
 _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -256,20 +257,45 @@ def _sorted_repeats(surroundings: DataFrame) -> DataFrame:
             .mapInArrow(matched, "text_id bigint, start bigint, end bigint"))
 
 
-def _counted_repeats(surroundings: DataFrame) -> DataFrame:
-    """The same for groups of any size: every string of WIDTH bytes over an anchor is hashed, and equal hashes are counted."""
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _strings(surroundings: DataFrame, span: int) -> DataFrame:
+    """Hashes of the strings that begin ``first`` bytes before an anchor, for each of ``firsts``.
+
+    They are WIDTH bytes long for a ``span`` of 1. A longer one gives what the strings
+    beginning at ``first`` and at the ``span`` - 1 bytes before it have in common.
+    """
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-                data = np.frombuffer(row["left"][::-1] + row["right"], np.uint8)
-                starts = np.arange(min(len(data) - WIDTH, len(row["left"])) + 1)
-                yield pa.RecordBatch.from_pydict({
-                    "string": mix(PrefixHashes(data).of(starts, starts + WIDTH)).view(np.int64),
-                    "text_id": np.full(len(starts), row["text_id"]), "start": row["at"] - len(row["left"]) + starts})
-
-    every = surroundings.dropDuplicates(["text_id", "at"]).mapInArrow(strings, "string bigint, text_id bigint, start bigint").distinct()
-    twice = every.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    return every.join(twice, "string", "left_semi").select("text_id", "start", (F.col("start") + WIDTH).alias("end"))
+                first, n_left = np.array(row["firsts"]), len(row["left"])
+                if span == 1:
+                    first = (first[:, None] + np.arange(SPAN)).ravel()
+                first = first[(first <= n_left) & (WIDTH - first - span + 1 <= len(row["right"]))]
+                hashes = PrefixHashes(np.frombuffer(row["left"][::-1] + row["right"], np.uint8))
+                strings = mix(hashes.of(n_left - first, n_left - first + WIDTH - span + 1))
+                n = len(first)
+                yield pa.RecordBatch.from_pydict({"string": strings.view(np.int64), "text_id": np.full(n, row["text_id"]),
+                                                  "at": np.full(n, row["at"]), "first": first.astype(np.int64)})
+
+    return surroundings.mapInArrow(hashed, "string bigint, text_id bigint, at bigint, first bigint")
+
+
+def _occurring_twice(strings: DataFrame) -> DataFrame:
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
+    return strings.join(twice, "string", "left_semi")
+
+
+def _counted_repeats(surroundings: DataFrame) -> DataFrame:
+    """The same for groups of any size: strings of WIDTH bytes over an anchor are hashed, and equal hashes are counted.
+
+    First the common parts of SPAN neighbouring strings each are counted. Where that part
+    occurs once, none of them is a repeat.
+    """
+    every = surroundings.select("text_id", "at", "left", "right").dropDuplicates(["text_id", "at"])
+    firsts = F.sequence(F.lit(0), F.lit(WIDTH - ANCHOR_BYTES), F.lit(SPAN))
+    shared = _occurring_twice(_strings(every.withColumn("firsts", firsts), SPAN))
+    likely = every.join(shared.groupBy("text_id", "at").agg(F.collect_set("first").alias("firsts")), ["text_id", "at"])
+    places = _strings(likely, 1).select("string", "text_id", (F.col("at") - F.col("first")).alias("start")).distinct()
+    return _occurring_twice(places).select("text_id", "start", (F.col("start") + WIDTH).alias("end"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
