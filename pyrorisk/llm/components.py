@@ -16,7 +16,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, also when an executor that computed them is lost.
     """
     folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -31,6 +31,8 @@ SWEEPS = 4
 SEED = 17
 
 BLOCK_TOKENS = 2_000_000
+#: Bits for the number of an entry in its block; those above number the block.
+PLACE_BITS = 28
 ENTRIES_PER_ROW = 20_000
 SLICE_BYTES = 2 << 20
 #: A word may be a context if it makes up this share of some block.
@@ -93,10 +95,14 @@ def encode_blocks(docs: DataFrame, common: np.ndarray) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]] = []
 
+        n_blocks = 0
+
         def block() -> Iterator[pa.RecordBatch]:
+            nonlocal n_blocks
             tokens, contexts, sizes = (np.concatenate([h[k] for h in held]) for k in (1, 2, 3))
             rows = pa.Table.from_batches([h[0] for h in held]).combine_chunks().to_batches()[0]
-            name = rows.column("block")[0].as_py()
+            name = (rows.column("block")[0].as_py() << 12) + n_blocks
+            n_blocks += 1
             trains = np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), sizes)
             _, first, place = np.unique(mix(tokens + contexts.astype(np.uint64)), return_index=True, return_inverse=True)
             # Numbered by first use, so that the new entries of a document follow each other.
@@ -134,7 +140,7 @@ def encode_blocks(docs: DataFrame, common: np.ndarray) -> DataFrame:
         if held:
             yield from block()
 
-    picked = docs.select("doc_id", "text", held_out().alias("held_out"), F.monotonically_increasing_id().alias("block"))
+    picked = docs.select("doc_id", "text", held_out().alias("held_out"), F.spark_partition_id().cast("long").alias("block"))
     return picked.mapInArrow(encoded, f"block bigint, row bigint, doc_id {id_type}, held_out boolean, places binary, "
                                       "first bigint, words array<bigint>, contexts array<int>, counts array<int>")
 
@@ -205,7 +211,7 @@ def sample_words(counts: DataFrame, totals: Totals) -> DataFrame:
 
 def _sum_by_context(rows: DataFrame, values: str) -> np.ndarray:
     found = rows.select(F.explode(F.arrays_zip("contexts", values)).alias("_e")).groupBy("_e.contexts").agg(F.sum(f"_e.{values}").alias("n"))
-    sums = np.zeros(CONTEXTS + 1, np.int64)
+    sums = np.zeros(CONTEXTS + 2, np.int64)
     for row in found.collect():
         sums[row["contexts"]] = row["n"]
     return sums
@@ -213,18 +219,22 @@ def _sum_by_context(rows: DataFrame, values: str) -> np.ndarray:
 
 def train(entries: DataFrame) -> tuple[DataFrame, Totals]:
     """The sampled words and totals of a model of ``entries`` (word, context, n)."""
-    counts = staged(entries.filter("n > 0").groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word")
+    # Partitioned by word, both sums need one shuffle; a word has no more rows than blocks times contexts.
+    counts = staged(entries.filter("n > 0").select("word", "context", "n").repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word")
                     .agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts")), "counts")
     n_words, *seen = counts.agg(F.count("*"), *[F.sum(F.size(F.filter("counts", lambda n: n == k))) for k in (1, 2)]).first()
     once, twice = (n or 0 for n in seen)
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-    totals = Totals(_sum_by_context(counts, "counts"), _sum_by_context(counts.withColumn("ones", F.transform("counts", lambda n: F.lit(1))), "ones"),
+    totals = Totals(_sum_by_context(counts, "counts")[:-1],
+                    _sum_by_context(counts.withColumn("ones", F.transform("counts", lambda n: F.lit(1))), "ones")[:-1],
                     n_words, n_words, discount)
     for _ in range(ROUNDS):
-        words = staged(sample_words(counts, totals), "words")
-        root_tables = words.agg(F.sum("root_tables")).first()[0] or 0
-        totals = Totals(totals.customers, _sum_by_context(words, "tables"), root_tables, n_words, discount)
-    return words, totals
+        words = sample_words(counts, totals).select("contexts", "tables", "root_tables")
+        # The parent's tables are summed along with those of the contexts.
+        tables = _sum_by_context(words.select(F.concat("contexts", F.array(F.lit(CONTEXTS + 1))).alias("contexts"),
+                                              F.concat("tables", F.array("root_tables")).alias("tables")), "tables")
+        totals = Totals(totals.customers, tables[:-1], int(tables[-1]), n_words, discount)
+    return staged(sample_words(counts, totals).select("word", "n", "parent", "contexts", "own"), "words"), totals
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -238,14 +248,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = staged(encode_blocks(docs, common_words(docs)), "blocks")
     lists = blocks.filter("row is null").select("block", "first", F.posexplode(F.arrays_zip("words", "contexts", "counts")).alias("at", "_e"))
-    entries = lists.select("block", (F.col("first") + F.col("at")).cast("int").alias("place"), F.col("_e.words").alias("word"),
+    slot = F.shiftleft("block", PLACE_BITS) + F.col("first") + F.col("at")
+    entries = lists.select(slot.alias("slot"), F.col("_e.words").alias("word"),
                            F.col("_e.contexts").alias("context"), F.col("_e.counts").alias("n"))
     words, totals = train(entries)
     n_tokens, n_words = int(totals.customers.sum()), totals.n_words
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, place, context, n, parent, own = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            slot, context, n, parent, own = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            block, place = slot >> PLACE_BITS, slot & ((1 << PLACE_BITS) - 1)
             log = np.log10(own + totals.back_off[context] * parent).astype("<f4")
             order = np.argsort(block, kind="stable")
             names, starts = np.unique(block[order], return_index=True)
@@ -256,7 +268,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     own = F.get("own", F.array_position("contexts", F.col("context")).cast("int") - 1)
     answers = (entries.drop("n").join(words.select("word", "n", "parent", "contexts", "own"), "word", "left")
-               .select("block", "place", "context", F.coalesce("n", F.lit(0)).alias("n"),
+               .select("slot", "context", F.coalesce("n", F.lit(0)).alias("n"),
                        F.coalesce("parent", F.lit(totals.unknown)).alias("parent"), F.coalesce(own, F.lit(0.0)).alias("own"))
                .mapInArrow(packed, "block bigint, entry binary, n binary, log binary"))
     documents = blocks.filter("row is not null").select("block", "row", "doc_id", "held_out", "places")
