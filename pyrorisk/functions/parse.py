@@ -15,7 +15,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The same with an optional exponent, for JSON numbers rendered as text.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO calendar date, optionally followed by a space and a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
 COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
 
 
@@ -40,7 +40,7 @@ def decimal_or_zero(col: Column | str) -> Column:
 
 
 def iso_date_prefix(col: Column | str) -> Column:
-    """A real calendar date written YYYY-MM-DD (any time of day after a space is ignored), else NULL."""
+    """A real calendar date written YYYY-MM-DD (a time of day after a space is ignored), else NULL."""
     c = _col(col)
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 

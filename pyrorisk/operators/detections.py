@@ -151,11 +151,12 @@ def hot_municipality_ranking(deduped: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_daily_active_municipalities(detections: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per (UTC day, trimmed biome): approximate distinct municipalities with a detection (HyperLogLog++)."""
+    """Per (UTC day, trimmed biome) of deduplicated detections: their number, and about how many municipalities had one."""
     return detections.groupBy(
         utc_date("detected_at").alias("obs_date"), strip_unicode_space("biome").alias("biome")
     ).agg(
-        F.approx_count_distinct("municipality_id", rsd).alias("active_municipalities"),
+        F.approx_count_distinct("municipality_id", rsd).cast("double").alias("municipalities"),
+        F.count("*").alias("detections"),
     )
 
 

@@ -10,6 +10,7 @@ of Spark stages (``StringIndexer``, ``OneHotEncoder``, ``SQLTransformer``,
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,16 +36,22 @@ TEST_SIZE = 0.2
 SPLIT_BUCKETS = 4096
 
 
-def seeded_hash(seed: int, cols: list[str]) -> F.Column:
-    """md5 of the seed and the row's columns: a repeatable order that ignores partitioning."""
-    return F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]))
+def seeded_hash(seed: int, rows: DataFrame) -> F.Column:
+    """md5 of the seed and all columns of ``rows``: a repeatable order that ignores partitioning.
+
+    Doubles count to six places, as the last bits of a mean depend on the order in which its rows were summed.
+    """
+    values = [F.round(c, 6) if kind == "double" else F.col(c) for c, kind in rows.dtypes]
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(v.cast("string"), F.lit("")) for v in values]))
 
 
 def class_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
     """Test rows per class: ceil(test_size * n) in all, shared by largest remainder, ties to the lower label."""
     n = sum(class_counts.values())
-    n_test = math.ceil(test_size * n)
-    exact = {c: test_size * k for c, k in class_counts.items()}
+    # Exact fractions, since equal remainders must tie.
+    share = Fraction(str(test_size))
+    n_test = math.ceil(share * n)
+    exact = {c: share * k for c, k in class_counts.items()}
     quotas = {c: math.floor(v) for c, v in exact.items()}
     left = n_test - sum(quotas.values())
     order = sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))
@@ -65,7 +72,7 @@ def stratified_split(panel: DataFrame, label: str = LABEL, keys: list[str] | Non
     """
     keys = keys or KEYS
     tie_cols = keys + [c for c in panel.columns if c not in keys]
-    hashed = panel.withColumn("_h", seeded_hash(seed, tie_cols)).withColumn(
+    hashed = panel.withColumn("_h", seeded_hash(seed, panel.select(*tie_cols))).withColumn(
         "_b", F.conv(F.substring("_h", 1, 3), 16, 10).cast("int"))
     counts = hashed.groupBy(label, "_b").count()
     class_counts = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("count")).collect()}

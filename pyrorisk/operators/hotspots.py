@@ -139,7 +139,7 @@ _WS = UNICODE_SPACE_CLASS
 CLEAN_HOTSPOT_ROWS_SQL = f"""
 WITH typed AS (
   SELECT
-    CASE WHEN regexp_matches(obs_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( .*)?$')
+    CASE WHEN regexp_matches(obs_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?$')
          THEN try_strptime(substr(obs_date, 1, 10), '%Y-%m-%d')::DATE END AS obs_date,
     region,
     coalesce(regexp_replace(biome, '^{_WS}+|{_WS}+$', '', 'g'), 'nan') AS biome,
@@ -156,7 +156,7 @@ FROM typed WHERE obs_date IS NOT NULL
 QUARANTINE_HOTSPOT_ROWS_SQL = f"""
 WITH t AS (
   SELECT *,
-    CASE WHEN regexp_matches(obs_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( .*)?$')
+    CASE WHEN regexp_matches(obs_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?$')
          THEN try_strptime(substr(obs_date, 1, 10), '%Y-%m-%d')::DATE END AS d
   FROM hotspot_daily
 ), r AS (

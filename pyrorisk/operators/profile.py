@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyrorisk.operators.features import seeded_hash
 from pyrorisk.functions.text import display_label
 
 NON_NUMERIC = ["obs_date", "region", "biome", "site"]
@@ -139,8 +140,8 @@ def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
     pairs = F.count(xs)
     sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
     r = F.when((pairs >= 2) & (sx > 0) & (sy > 0), F.try_divide(F.covar_samp(xs, ys), sx * sy))
-    # Rounding noise can push |r| a hair past 1.
-    return pairs, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # Rounding noise can push |r| a hair past 1; least and greatest would turn a null into a bound.
+    return pairs, F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pair_correlation(panel: DataFrame, x: str = "dry_streak", y: str = "hotspots") -> DataFrame:
@@ -152,7 +153,8 @@ def correlation_matrix(panel: DataFrame, cols: list[str] | None = None) -> DataF
     """Pairwise-complete Pearson matrix: the upper triangle in one aggregate, mirrored to all pairs."""
     cols = cols or CORRELATION_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = [_pearson(F.col(a), F.col(b))[1].alias(f"_{k}") for k, (a, b) in enumerate(pairs)]
+    found = [_pearson(F.col(a), F.col(b))[1] for a, b in pairs]
+    aggs = [(F.when(r.isNotNull(), F.lit(1.0)) if a == b else r).alias(f"_{k}") for k, (r, (a, b)) in enumerate(zip(found, pairs))]
     wide = panel.agg(*aggs)
     entries = []
     for k, (a, b) in enumerate(pairs):
@@ -163,19 +165,10 @@ def correlation_matrix(panel: DataFrame, cols: list[str] | None = None) -> DataF
     return long.select("x", "y", "r", display_label("x").alias("x_label"), display_label("y").alias("y_label"))
 
 
-def seeded_order(seed: int, keys: list[str]) -> Column:
-    """A pseudo-random but repeatable row order: md5 of the seed and the row's key columns.
-
-    Independent of partitioning and of row order; repeated rows tie, which is fine
-    since they are interchangeable.
-    """
-    return F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]))
-
-
 def scatter_sample(panel: DataFrame, n: int = 2000, seed: int = 42, cols: list[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) panel rows without replacement, chosen by a seeded hash (a bounded top-n)."""
     cols = cols or ["region", "biome", "obs_date", "dry_streak", "hotspots", "high_risk"]
-    keyed = panel.withColumn("_h", seeded_order(seed, panel.columns))
+    keyed = panel.withColumn("_h", seeded_hash(seed, panel))
     return keyed.orderBy("_h", *cols).limit(n).select(*cols)
 
 

@@ -17,6 +17,7 @@ per-node or per-bin totals ever reaches the driver.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 import uuid
@@ -31,8 +32,6 @@ from pyrorisk.session import checkpoint_dir
 
 LOG = logging.getLogger(__name__)
 
-# Safety bound on tree depth; growth to pure leaves stops far earlier on real data.
-MAX_LEVELS = 200
 ADABOOST_BINS = 255
 
 
@@ -107,15 +106,15 @@ class ExtraTreesModel:
         return scored
 
 
-def fit_extra_trees(train: DataFrame, trees_count: int = 100, seed: int = 42,
-                    max_levels: int = MAX_LEVELS) -> ExtraTreesModel:
+def fit_extra_trees(train: DataFrame, trees_count: int = 100, seed: int = 42) -> ExtraTreesModel:
     """Grow ``trees_count`` extremely randomised trees on all training rows (no bootstrap).
 
     At each node: the sqrt(d) candidate features are the non-constant features of
     smallest seeded hash (a constant feature does not count towards the draw, as in
     the original algorithm); each gets one threshold drawn uniformly between its node
     minimum and maximum; the candidate with the lowest weighted Gini of the children
-    wins. Nodes grow until pure or unsplittable.
+    wins. Nodes grow until pure or unsplittable; every split leaves weight on both sides,
+    so growth ends.
     """
     rows = train.select("row_id", vector_to_array("features").alias("f"),
                         F.col("label").cast("double").alias("y"), F.col("weight").cast("double").alias("w"))
@@ -128,7 +127,7 @@ def fit_extra_trees(train: DataFrame, trees_count: int = 100, seed: int = 42,
     split_levels: list[DataFrame] = []
     leaf_levels: list[DataFrame] = []
     levels = 0
-    for level in range(max_levels):
+    for level in itertools.count():
         stats = state.groupBy("tree", "node").agg(
             F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("swy"),
             F.array(*[F.min(F.col("f")[j]) for j in range(d)]).alias("lo"),

@@ -43,15 +43,9 @@ WEATHER_COLUMNS = [
     "temp_c", "temp_max_c", "temp_min_c", "humidity_pct", "precip_mm", "wind_ms", "wind_kmh",
 ]
 
-# Leaves are read as strings: with numeric leaves a single bad value ('n/a') would
-# null the whole parameter map of the payload.
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("properties", T.StructType([
-        T.StructField("parameter", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
-    ])),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Each level is read as text first, so that one odd code or value cannot void the whole payload.
+TEXT_MAP = "map<string,string>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def weather_requests(sites: DataFrame) -> DataFrame:
@@ -74,16 +68,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``params`` (code -> date key -> leaf text) and ``status`` / ``missing`` to each payload row."""
     require_columns(payloads, ["payload_id", "site_id", "fetched_at", "http_status", "body"], "weather_payloads")
     body = F.col("body")
-    parsed = F.from_json(body, PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    stripped = F.regexp_replace(body, r"^\s+|\s+$", "")
-    is_object = (
-        body.isNotNull()
-        & parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull()
-        & stripped.startswith("{")
-        & stripped.endswith("}")
-    )
-    params = F.when(is_object, parsed["properties"]["parameter"])
+    # As the only element of an array, the body must be one whole JSON value without text after it.
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT_JSON)
+    is_object = F.coalesce((F.size(elements) == 1) & body.rlike(r"^\s*\{"), F.lit(False))
+    parameters = F.from_json(F.from_json(body, TEXT_MAP)["properties"], TEXT_MAP)["parameter"]
+    params = F.when(is_object, F.transform_values(F.from_json(parameters, TEXT_MAP), lambda _, series: F.from_json(series, TEXT_MAP)))
     expected = F.array(*[F.lit(p) for p in PARAMETERS])
     with_params = payloads.select(
         F.col("payload_id").cast("bigint").alias("payload_id"),

@@ -54,7 +54,7 @@ class Prepared:
 def split_panel(panel: DataFrame, test_size: float = fx.TEST_SIZE, seed: int = fx.SEED) -> DataFrame:
     """The panel with its ``split`` column, checkpointed so every later step reads one copy."""
     checkpoint_dir(panel.sparkSession)
-    return fx.stratified_split(panel, test_size=test_size, seed=seed).checkpoint(eager=True)
+    return fx.stratified_split(panel.checkpoint(eager=True), test_size=test_size, seed=seed).checkpoint(eager=True)
 
 
 def prepare(panel: DataFrame, test_size: float = fx.TEST_SIZE, seed: int = fx.SEED, scale: bool = True) -> Prepared:

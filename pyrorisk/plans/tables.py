@@ -179,7 +179,7 @@ def hot_municipality_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_active_municipalities(spark: SparkSession, base: str) -> DataFrame:
-    return det.approx_daily_active_municipalities(_detections(spark, base))
+    return det.approx_daily_active_municipalities(dedupe_detections(spark, base))
 
 
 def panel_from_detections(spark: SparkSession, base: str) -> DataFrame:
