@@ -7,9 +7,9 @@ registers, corrected for chance collisions, estimates their similarity and rules
 of the wrong ones out; the rest are compared on their full shingle sets.
 
 Equal sets are one node from the start. In a band that many nodes share, each is first
-compared with one node of the band alone. Only nodes that this leaves in different
-components are then compared with each other, so a large group of copies costs one
-comparison per member instead of one per pair.
+compared with one node of the band alone. What this leaves in different components is
+then gathered where sketches are similar, and compared inside tasks. These return only
+links that join two components, fewer than there are members, whatever a group's size.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ DEVIATIONS = 6
 CENTRES = 6
 #: Sketches of one band that meet in a task.
 BLOCK = 2048
+#: Text of one block of documents whose full sets meet those of another in a task.
+BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 _VALUE_BITS = 50
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -142,49 +144,113 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return sides.select("u", "v", "a", "b").mapInArrow(estimated, "u bigint, v bigint")
 
 
-def _likely_across(members: DataFrame) -> DataFrame:
-    """Pairs (u, v) of similar sketches with one key and different roots, from ``members`` (key, node, root, registers).
+def _cells(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
+    """The rows of each combination of ``names``, by which ``batches`` are sorted."""
+    held, last = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in names], axis=1)
+        starts = np.flatnonzero(np.append(len(keys) > 0, (keys[1:] != keys[:-1]).any(1)))
+        for start, end in zip(starts, np.append(starts[1:], len(keys))):
+            cell = tuple(keys[start])
+            if held and cell != last:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = cell
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _joined(roots: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """One of ``others`` for each of their roots; all of these become the root of i, in place."""
+    joined, first = np.unique(roots[others], return_index=True)
+    roots[np.isin(roots, joined)] = roots[i]
+    return others[first]
+
+
+def _similar_roots(members: DataFrame) -> DataFrame:
+    """Pairs (u, v) of roots with similar sketches in one key, from ``members`` (key, node, root, registers).
 
     Members of a key are dealt to blocks of about BLOCK, and every two blocks meet in one
-    task, which compares the sketches in place: only similar pairs become rows.
+    task. Roots that are connected there already are not paired again.
     """
     sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
     dealt = (members.join(sizes, "key").withColumn("_own", own)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .select("key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "node", "root", "registers"))
+             .select("key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "root", "registers"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            cells = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
-            starts = np.flatnonzero(np.append(True, (cells[:, 1:] != cells[:, :-1]).any(0)))
-            node, root, registers = table["node"].to_numpy(), table["root"].to_numpy(), _registers(table["registers"])
-            found = [np.zeros((2, 0), np.int64)]
-            for start, end in zip(starts, np.append(starts[1:], len(node))):
-                for i in range(start, end - 1):
-                    rest = i + 1 + np.flatnonzero(root[i + 1:end] != root[i])
-                    rest = rest[_may_be_similar(registers[i], registers[rest])]
-                    found.append(np.stack([np.maximum(node[i], node[rest]), np.minimum(node[i], node[rest])]))
-            u, v = np.concatenate(found, axis=1)
-            return pa.RecordBatch.from_pydict({"u": u, "v": v})
-
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            last = [table[c][-1].as_py() for c in ("key", "low", "high")] if table.num_rows else []
-            whole = table.num_rows
-            while whole and [table[c][whole - 1].as_py() for c in ("key", "low", "high")] == last:
-                whole -= 1
-            if whole:
-                yield pairs(table.slice(0, whole))
-            held = table.slice(whole)
-        if held is not None and held.num_rows:
-            yield pairs(held)
+        found = [np.zeros((2, 0), np.int64)]
+        for cell in _cells(batches, ["key", "low", "high"]):
+            before, registers = cell["root"].to_numpy(), _registers(cell["registers"])
+            roots = before.copy()
+            for i in range(len(roots) - 1):
+                rest = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
+                rest = rest[_may_be_similar(registers[i], registers[rest])]
+                if len(rest):
+                    others = _joined(roots, i, rest)
+                    found.append(np.stack([np.full(len(others), before[i]), before[others]]))
+        u, v = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_pydict({"u": u, "v": v})
 
     return (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInArrow(compared, "u bigint, v bigint").distinct())
 
 
+def joining_links(sets: list[np.ndarray], roots: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Links between ``sets`` that connect all roots that any link between them connects.
+
+    Sets of the same block are compared only if there is no other block.
+    """
+    sizes, roots, found = np.array([len(s) for s in sets]), roots.copy(), []
+    shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingles, kind="stable")]
+    counts = np.bincount(shingles)
+    starts = np.cumsum(counts) - counts
+    within = (blocks == blocks[0]).all()
+    for i, own in enumerate(np.split(shingles, np.cumsum(sizes)[:-1])):
+        open_ = (roots != roots[i]) & (within | (blocks != blocks[i]))
+        open_[:i] = False
+        if not open_.any():
+            continue
+        lengths = counts[own]
+        places = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        shared = np.bincount(owners[places], minlength=len(sets))
+        linked = np.flatnonzero(open_ & (100 * shared >= MIN_PERCENT * (sizes[i] + sizes - shared)))
+        if len(linked):
+            found += [(i, int(j)) for j in _joined(roots, i, linked)]
+    return found
+
+
+def _links_within(members: DataFrame) -> DataFrame:
+    """Links (u, v) between nodes of one cluster that join its roots, from ``members`` (cluster, node, root, text).
+
+    The nodes of a cluster's largest root meet only the others, not each other.
+    """
+    roots = members.groupBy("cluster", "root").agg(F.sum(F.octet_length("text")).alias("n"))
+    sizes = (roots.groupBy("cluster").agg(F.max(F.struct("n", "root")).alias("_most"), F.sum("n").alias("_n"))
+             .select("cluster", F.col("_most.root").alias("_main"), F.ceil(F.col("_most.n") / BLOCK_BYTES).cast("int").alias("_first"),
+                     F.ceil((F.col("_n") - F.col("_most.n")) / BLOCK_BYTES).cast("int").alias("_rest")))
+    main, place = F.col("root") == F.col("_main"), F.xxhash64("node")
+    own = F.when(main, F.pmod(place, "_first")).otherwise(F.col("_first") + F.pmod(place, "_rest")).cast("int")
+    others = F.sequence(F.when(main, F.col("_first")).otherwise(0), F.col("_first") + F.col("_rest") - 1)
+    dealt = (members.join(sizes, "cluster").withColumn("own", own).withColumn("_other", F.explode(others))
+             .select("cluster", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"), "own", "node", "root", "text"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches, ["cluster", "low", "high"]):
+            texts, node = cell["text"].combine_chunks(), cell["node"].to_numpy()
+            sets = [s for start, end in row_slices(texts, SLICE_BYTES) for s in shingle_sets(texts.slice(start, end - start))]
+            links = joining_links(sets, cell["root"].to_numpy(), cell["own"].to_numpy())
+            if links:
+                u, v = np.array(links).T
+                yield pa.RecordBatch.from_pydict({"u": node[u], "v": node[v]})
+
+    return (dealt.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+            .mapInArrow(compared, "u bigint, v bigint"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v) of nodes in ``texts`` (node, text) whose full shingle sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,10 +303,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Bands whose nodes are not yet all in one component.
     placed = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("key").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).filter("_a <> _b").select("key")
-    apart = placed.join(split, "key", "left_semi").join(nodes.select("node", "registers"), "node")
-    tried = first.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    second = staged(_likely_across(apart).join(tried, ["u", "v"], "left_anti"), "pairs")
-    roots = connected_components(links.union(_confirmed(second, texts)))
+    apart = staged(placed.join(split, "key", "left_semi"), "apart")
+    clusters = connected_components(_similar_roots(apart.join(nodes.select("node", "registers"), "node")))
+    members = (apart.select("node", "root").distinct()
+               .join(clusters.select(F.col("node").alias("root"), F.col("root").alias("cluster")), "root").join(texts, "node"))
+    roots = connected_components(links.union(_links_within(members)))
 
     placed = nodes.join(roots, "node", "left").select("set_id", "doc_id", F.coalesce("root", "node").alias("root"))
     names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))

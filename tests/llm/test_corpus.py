@@ -83,6 +83,47 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_joining_links_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(5)
+    base = [rng.choice(10**6, 40, replace=False) for _ in range(6)]
+    sets = [np.sort(np.append(b[:40 - k], rng.integers(10**6, 10**9, k))).astype(np.uint64) for b in base for k in (0, 2, 4, 6, 9, 20)]
+
+    def groups(links):
+        root = list(range(len(sets)))
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == one) for one in root}
+
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i)
+             if 100 * len(np.intersect1d(sets[i], sets[j])) >= near_duplicates.MIN_PERCENT * len(np.union1d(sets[i], sets[j]))]
+    own = np.arange(len(sets))
+    links = near_duplicates.joining_links(sets, own, np.zeros(len(sets)))
+    assert groups(links) == groups(pairs) and len(links) == len(sets) - len(groups(pairs)) < len(pairs)
+    across = near_duplicates.joining_links(sets, own, own % 2)
+    assert groups(across) == groups([(a, b) for a, b in pairs if (a + b) % 2])
+
+
+def test_large_groups_of_loose_copies_are_linked_without_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    rng, words = np.random.default_rng(9), [f"w{i}" for i in range(200)]
+    texts = []
+    for k in range(120):
+        # Neighbours in the row of copies are alike, distant ones are not.
+        copy = [f"{w}-{(k + i * 7) // 200}" for i, w in enumerate(words)]
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    order = rng.permutation(len(texts)).tolist()
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, texts[i]) for i in order], "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_sketch_agreement_estimates_similarity():
     members = np.random.default_rng(0).integers(0, 2**63, 400).astype(np.uint64)
     agree = (np.subtract(*near_duplicates.sketch([np.sort(members[:320]), np.sort(members[80:])]).astype(int)) == 0).mean()
