@@ -45,7 +45,7 @@ def dedupe_detections(detections: DataFrame) -> DataFrame:
 
 
 def first_deliveries(detections: DataFrame) -> DataFrame:
-    """Each detection's first delivery with trimmed region and biome and its UTC day.
+    """Each detection's first delivery: when it came, trimmed region and biome, and the UTC day of detection.
 
     Among equally early deliveries the smallest trimmed (region, biome), NULL first,
     wins. Built as a window over detection_id, like :func:`dedupe_detections`.
@@ -63,7 +63,7 @@ def first_deliveries(detections: DataFrame) -> DataFrame:
     return (
         trimmed.withColumn("_rn", F.row_number().over(first))
         .where(F.col("_rn") == 1)
-        .select("detection_id", utc_date("detected_at").alias("obs_date"), "region", "biome")
+        .select("detection_id", "received_at", utc_date("detected_at").alias("obs_date"), "region", "biome")
     )
 
 

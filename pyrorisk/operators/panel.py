@@ -224,7 +224,8 @@ def hotspot_input_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome", quantile: float = RISK_QUANTILE) -> DataFrame:
+def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome", quantile: float = RISK_QUANTILE,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
     """The labelled panel from cleaned hotspot rows and a (date, biome) weather series.
 
     Order of steps matters: imputation sees every row, the windows see every row
@@ -240,19 +241,20 @@ def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome",
     else:
         featured = dry_streaks(weather_history_features(hotspot_history_features(imputed), "series"), "series")
     labelled = label_next_day_risk(next_observation(featured), quantile)
-    return labelled.select(*PANEL_COLUMNS)
+    return labelled.select(*PANEL_COLUMNS, *extra)
 
 
-def build_risk_panel(hotspots_raw: DataFrame, payloads: DataFrame, sites: DataFrame, scope: str = "biome") -> DataFrame:
-    """Raw landed hotspot rows + weather payloads + sites -> the 28-column labelled panel."""
+def build_risk_panel(hotspots_raw: DataFrame, payloads: DataFrame, sites: DataFrame, scope: str = "biome",
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw landed hotspot rows + weather payloads + sites -> the 28-column labelled panel, and ``extra`` columns such as loaded_at."""
     require_columns(sites, ["site_id", "biome", "site", "lat", "lon", "is_primary"], "weather_sites")
     clean = clean_hotspot_rows(hotspots_raw)
-    return panel_from_clean(clean, primary_weather(payloads, sites), scope)
+    return panel_from_clean(clean, primary_weather(payloads, sites), scope, extra=extra)
 
 
 def panel_sort_order() -> list[Column]:
-    """The stored order of the panel: region (NULL last), biome, date, then the tie-breakers."""
-    return [F.asc_nulls_last("region"), F.asc("biome"), F.asc("obs_date"), F.asc("hotspots"), F.asc("site")]
+    """The stored order of a panel with loaded_at: region (NULL last), biome, date, count, load time."""
+    return [F.asc_nulls_last("region"), *map(F.asc, ("biome", "obs_date", "hotspots", "loaded_at"))]
 
 
 # Reference SQL (DuckDB) for the panel steps, over views hotspot_daily,

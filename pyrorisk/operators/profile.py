@@ -173,8 +173,9 @@ def scatter_sample(panel: DataFrame, n: int = 2000, seed: int = 42, cols: list[s
 
 
 def panel_preview(panel: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in stored order: region (NULL last), biome, date, count."""
-    return panel.orderBy(F.asc_nulls_last("region"), "biome", "obs_date", "hotspots").limit(n)
+    """The first ``n`` rows in stored order: region (NULL last), biome, date, count, then loaded_at if the panel has it."""
+    ties = [c for c in ("loaded_at",) if c in panel.columns]
+    return panel.orderBy(F.asc_nulls_last("region"), "biome", "obs_date", "hotspots", *ties).limit(n).drop(*ties)
 
 
 # Reference SQL (DuckDB) for the panel profiles, given the panel's own SQL.

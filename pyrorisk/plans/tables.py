@@ -19,6 +19,8 @@ from pyrorisk.operators import panel as pn
 from pyrorisk.operators import profile as pf
 from pyrorisk.operators import weather as wx
 from pyrorisk.session import checkpoint_dir
+from pyrorisk.functions.parse import utc_date
+from pyrorisk.sources.files import write_table
 from pyrorisk.sources.tables import read_table
 from pyrorisk.streaming import jobs as stream_jobs
 
@@ -152,6 +154,32 @@ def build_risk_panel_series_scope(spark: SparkSession, base: str) -> DataFrame:
     return pn.build_risk_panel(_hotspots(spark, base), _payloads(spark, base), _sites(spark, base), "series")
 
 
+def _panel_with_load_time(spark: SparkSession, base: str) -> DataFrame:
+    return pn.build_risk_panel(_hotspots(spark, base), _payloads(spark, base), _sites(spark, base), "biome", ("loaded_at",))
+
+
+# --- jobs that write their tables to a new folder ---------------------------------
+
+def write_risk_panel(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the sorted panel and the hotspot rows that cleaning dropped or repaired; return the class shares."""
+    write_table(hs.quarantine_hotspot_rows(_hotspots(spark, base)), f"{out}/hotspot_quarantine")
+    write_table(_panel_with_load_time(spark, base).orderBy(*pn.panel_sort_order()).drop("loaded_at"), f"{out}/risk_panel")
+    return pf.class_distribution(spark.read.parquet(f"{out}/risk_panel"))
+
+
+def write_weather_table(spark: SparkSession, base: str, out: str) -> None:
+    """Write the weather table and the payloads that validation rejected."""
+    write_table(wx.rejected_payloads(_payloads(spark, base)), f"{out}/weather_quarantine")
+    write_table(build_weather_table(spark, base), f"{out}/weather")
+
+
+def write_detection_tables(spark: SparkSession, base: str, out: str) -> None:
+    """Write the deduplicated detections and their daily counts, both partitioned by UTC month."""
+    for name, table, day in (("detections", dedupe_detections(spark, base), utc_date("detected_at")),
+                             ("daily_counts", daily_detection_counts(spark, base), F.col("obs_date"))):
+        write_table(table.withColumn("month", F.date_format(day, "yyyy-MM")), f"{out}/{name}", partition_by=["month"])
+
+
 # --- detections -------------------------------------------------------------------
 
 def dedupe_detections(spark: SparkSession, base: str) -> DataFrame:
@@ -277,7 +305,7 @@ def scatter_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def panel_preview(spark: SparkSession, base: str) -> DataFrame:
-    return pf.panel_preview(build_risk_panel(spark, base))
+    return pf.panel_preview(_panel_with_load_time(spark, base))
 
 
 def profile_panel(spark: SparkSession, base: str) -> DataFrame:
