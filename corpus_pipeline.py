@@ -36,7 +36,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents' token ids with their places in training sequences."""
-    return packing.pack_documents(docs, token_file("byte_bpe_50k.json"), end_id=1)
+    return packing.pack_documents(docs, token_file("byte_bpe_50k.tiktoken"), end_id=1)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ A piece of n bytes costs O(n log n) at worst, where rescanning for the best pair
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -18,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from pyrorisk.llm.encoding import ChunkEncoder
+from pyrorisk.llm.encoding import ChunkEncoder, ColumnEncoder, library_encoder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ranks are grouped in words of 2**WORD_BITS bits; one more word marks those with any bit set.
@@ -109,6 +110,31 @@ def rank_encoder(path: str, pattern: str = PATTERN) -> ChunkEncoder:
     return ChunkEncoder(encode_chunks)
 
 
+class CompiledRanks(ColumnEncoder):
+    """The same ids from the compiled ``tiktoken`` library, for jobs in which encoding is only a step."""
+
+    def __init__(self, path: str, pattern: str = PATTERN):
+        from tiktoken import Encoding
+
+        self._ranks, self._pieces = read_ranks(path), regex.compile(pattern).findall
+        self._library = Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [self._ids(text).astype("<u4").tobytes() for text in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self._library.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # The library's pattern search gives up on runs of a million spaces.
+            return np.array([i for piece in self._pieces(text) for i in merge_piece(piece.encode(), self._ranks)], "<u4")
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> ColumnEncoder:
+    """Encoder for a rank file (``.tiktoken``) or a ``tokenizers`` file, kept per worker process."""
+    return CompiledRanks(path) if path.endswith(".tiktoken") else library_encoder(path)
+
+
 def _with_binary(batch: pa.RecordBatch, keep: list[str], rows: Iterator[tuple[int, bytes]], name: str) -> Iterator[pa.RecordBatch]:
     """The ``keep`` columns with a binary column added, in batches of bounded size."""
     start, values, size = 0, [], 0

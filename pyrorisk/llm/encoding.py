@@ -39,7 +39,17 @@ def split_chunks(text: str) -> tuple[str, list[str]]:
     return first, [chunk[1:] for chunk in rest]
 
 
-class ChunkEncoder:
+class ColumnEncoder:
+    """Encodes text columns, given the method ``encode`` from texts to their ids."""
+
+    def encode_column(self, column: pa.Array) -> Iterator[tuple[int, bytes]]:
+        """Row number and ids of every text, in order; null counts as empty."""
+        for start, end in row_slices(column, SLICE_BYTES):
+            texts = [text or "" for text in column.slice(start, end - start).to_pylist()]
+            yield from zip(range(start, end), self.encode(texts))
+
+
+class ChunkEncoder(ColumnEncoder):
     """Encodes texts as little-endian unsigned 32-bit ids, given a function from chunks to their ids."""
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
@@ -62,12 +72,6 @@ class ChunkEncoder:
         firsts = self._ids([first for first, _ in parts])
         return [first + b"".join(map(known, rest)) for first, (_, rest) in zip(firsts, parts)]
 
-    def encode_column(self, column: pa.Array) -> Iterator[tuple[int, bytes]]:
-        """Row number and ids of every text, in order; null counts as empty."""
-        for start, end in row_slices(column, SLICE_BYTES):
-            texts = [text or "" for text in column.slice(start, end - start).to_pylist()]
-            yield from zip(range(start, end), self.encode(texts))
-
 
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> ChunkEncoder:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyrorisk.llm.encoding import library_encoder
+from pyrorisk.llm.byte_bpe import text_encoder
 
 SEQUENCE_TOKENS = 2048
 GROUP_TOKENS = 4_000_000
@@ -115,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         next_sequence = TaskContext.get().partitionId() << 32
         group, total = [], 0
 

@@ -25,7 +25,7 @@ def _new_folder(spark: SparkSession, name: str) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens, with the crc32 of its ids."""
-    pieces = packing.pack_documents(read_table(spark, folder, "documents"), token_file("byte_bpe_50k.json"), end_id=1)
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), token_file("byte_bpe_50k.tiktoken"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -58,7 +58,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, after documents labelled toxic are taken out."""
     ledger = token_rollup.TokenLedger(spark, _new_folder(spark, "token-ledger"))
     version = "byte_bpe_50k"
-    ledger.commit(0, token_rollup.count_tokens(read_table(spark, folder, "documents"), token_file(f"{version}.json"), version))
+    ledger.commit(0, token_rollup.count_tokens(read_table(spark, folder, "documents"), token_file(f"{version}.tiktoken"), version))
     toxic = read_table(spark, folder, "labels").filter("toxic = 1").select(F.col("doc_id").cast("long"))
     nothing = F.lit(None)
     ledger.commit(1, toxic.select("doc_id", F.lit(version).alias("tokenizer"), nothing.cast("string").alias("source"),

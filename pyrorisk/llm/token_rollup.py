@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrorisk.llm.encoding import library_encoder
+from pyrorisk.llm.byte_bpe import text_encoder
 from pyrorisk.streaming.log import BatchLog, latest_per_key
 
 KEY = ["doc_id", "tokenizer"]
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, tokenizer: str) -> DataFr
     Null and empty texts have no tokens; no rows are shuffled.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
             counts = [len(ids) // 4 for _, ids in encoder.encode_column(batch.column("text"))]
             kept = batch.select(["doc_id", "source", "lang"])

@@ -165,6 +165,13 @@ def test_byte_bpe_equals_the_reference_library_and_decodes(docs, rows):
               [(r[0], library.encode_ordinary(r[1] or ""), (r[1] or "").encode()) for r in rows])
 
 
+def test_both_library_encoders_give_equal_ids(rows):
+    texts = [row[1] for row in rows] + ["a  b\u00a0 c\n\n d", "it's 12\u00bd <|endoftext|>", "x" + " " * 1_500_000 + "y"]
+    column = pa.array(texts, pa.string())
+    compiled, general = (byte_bpe.text_encoder(encoding.token_file(f"byte_bpe_50k.{kind}")) for kind in ("tiktoken", "json"))
+    assert list(compiled.encode_column(column)) == list(general.encode_column(column))
+
+
 def test_token_files_read_back_in_order(spark, docs, rows, tmp_path):
     path = encoding.token_file("word_bpe_49k.json")
     token_files.write_token_files(docs, f"file://{tmp_path}/tokens", path, end_id=2, id_type="<u2")
