@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from pyrorisk.llm.encoding import ChunkEncoder, ColumnEncoder, library_encoder
+from pyrorisk.llm.encoding import ChunkEncoder, ColumnEncoder, library_encoder, packed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ranks are grouped in words of 2**WORD_BITS bits; one more word marks those with any bit set.
@@ -104,8 +104,8 @@ def rank_encoder(path: str, pattern: str = PATTERN) -> ChunkEncoder:
     """
     ranks, pieces = read_ranks(path), regex.compile(pattern).findall
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        return [[i for piece in pieces(chunk) for i in merge_piece(piece.encode(), ranks)] for chunk in chunks]
+    def encode_chunks(chunks: list[str]) -> list[bytes]:
+        return [packed([i for piece in pieces(chunk) for i in merge_piece(piece.encode(), ranks)]) for chunk in chunks]
 
     return ChunkEncoder(encode_chunks)
 

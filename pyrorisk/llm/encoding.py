@@ -7,13 +7,16 @@ Most chunks of a corpus are common words, whose ids are looked up instead of mer
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import regex
 
 from pyrorisk.llm.arrow_text import row_slices
 
@@ -39,6 +42,11 @@ def split_chunks(text: str) -> tuple[str, list[str]]:
     return first, [chunk[1:] for chunk in rest]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
 class ColumnEncoder:
     """Encodes text columns, given the method ``encode`` from texts to their ids."""
 
@@ -52,13 +60,10 @@ class ColumnEncoder:
 class ChunkEncoder(ColumnEncoder):
     """Encodes texts as little-endian unsigned 32-bit ids, given a function from chunks to their ids."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
+        self._ids = encode_chunks
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._encode_chunks(chunks)]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [split_chunks(text) for text in texts]
         used = set().union(*(rest for _, rest in parts))
@@ -73,6 +78,50 @@ class ChunkEncoder(ColumnEncoder):
         return [first + b"".join(map(known, rest)) for first, (_, rest) in zip(firsts, parts)]
 
 
+class PlainWords:
+    """Ids of ASCII chunks for a ``tokenizers`` file that lower-cases, drops white space and marks word ends.
+
+    Its merges are ranked by id, so the compiled ``tiktoken`` library finds the same ids
+    for many chunks in one call, several times faster. A word end is the byte 0, and the
+    byte 1 stands between chunks. Other chunks go to ``encode_chunks``.
+    """
+
+    WORD_END = "</w>"
+    _is_plain = re.compile(r"[\t\n\r -~]*").fullmatch
+
+    def __init__(self, settings: dict, encode_chunks: Callable[[list[str]], list[bytes]]):
+        from tiktoken import Encoding
+
+        vocabulary = settings["model"]["vocab"]
+        ranks = {token.removesuffix(self.WORD_END).encode() + b"\0" * token.endswith(self.WORD_END): rank
+                 for token, rank in vocabulary.items() if token.isascii()}
+        self._between = ranks[b"\1\0"] = max(vocabulary.values()) + 1
+        self._library = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        words = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._words = regex.compile(f"\\x01|(?:{words.replace('[^', '[^' + chr(92) + 'x01')})").findall
+        self._encode_chunks = encode_chunks
+
+    @classmethod
+    def fits(cls, settings: dict) -> bool:
+        steps = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
+        return settings["model"].get("end_of_word_suffix") == cls.WORD_END and steps == ["NFC", "Replace", "Lowercase"]
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        plain = [i for i, chunk in enumerate(chunks) if self._is_plain(chunk)]
+        found = [b""] * len(chunks)
+        if plain:
+            words = self._words("\1".join(chunks[i] for i in plain).lower())
+            ids = self._library.encode_to_numpy("\0".join([*words, ""]), disallowed_special=()).astype("<u4")
+            ends = 4 * np.append(np.flatnonzero(ids == self._between), len(ids))
+            data, start = ids.tobytes(), 0
+            for i, end in zip(plain, ends.tolist(), strict=True):
+                found[i], start = data[start:end], end + 4
+        others = sorted(set(range(len(chunks))).difference(plain))
+        for i, ids in zip(others, self._encode_chunks([chunks[i] for i in others])):
+            found[i] = ids
+        return found
+
+
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> ChunkEncoder:
     """Encoder for a ``tokenizers`` file; special tokens written in a text are ordinary text.
@@ -84,4 +133,10 @@ def library_encoder(path: str) -> ChunkEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+
+    def encode_chunks(chunks: list[str]) -> list[bytes]:
+        return [packed(e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    return ChunkEncoder(PlainWords(settings, encode_chunks) if PlainWords.fits(settings) else encode_chunks)

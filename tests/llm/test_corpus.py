@@ -172,6 +172,17 @@ def test_both_library_encoders_give_equal_ids(rows):
     assert list(compiled.encode_column(column)) == list(general.encode_column(column))
 
 
+def test_word_ids_equal_those_of_the_library(rows):
+    tokenizers = pytest.importorskip("tokenizers")
+    path, rng = encoding.token_file("word_bpe_49k.json"), np.random.default_rng(5)
+    library = tokenizers.Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    odd = ["".join(rng.choice(list("ab'sSTdv0 1.,\n\t<|>^\\\x00\x01\x1f\u00e9\u212a"), 60)) for _ in range(2000)]
+    texts = [row[1] or "" for row in rows] + odd + ["a<|endoftext|>b</w> c", " \u0301e\u0301 X"]
+    found = encoding.library_encoder(path).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_read_back_in_order(spark, docs, rows, tmp_path):
     path = encoding.token_file("word_bpe_49k.json")
     token_files.write_token_files(docs, f"file://{tmp_path}/tokens", path, end_id=2, id_type="<u2")
