@@ -20,8 +20,8 @@ import regex
 
 from pyrorisk.llm.arrow_text import row_slices
 
-#: Remembered chunks per worker; when they are full the memory starts afresh.
-MEMORY_CHUNKS = 600_000
+#: Chunks that a worker remembers. They are the first it meets, so the common ones are among them.
+MEMORY_CHUNKS = 250_000
 SLICE_BYTES = 2 << 20
 
 _SPACE_RUN = re.compile(r" (?:\s|$)")
@@ -67,15 +67,14 @@ class ChunkEncoder(ColumnEncoder):
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [split_chunks(text) for text in texts]
         used = set().union(*(rest for _, rest in parts))
-        missing = used.difference(self._known)
-        if len(self._known) + len(missing) > MEMORY_CHUNKS:
-            self._known.clear()
-            missing = used
-        missing = list(missing)
+        missing = list(used.difference(self._known))
         self._known.update(zip(missing, self._ids([" " + chunk for chunk in missing])))
         known = self._known.__getitem__
         firsts = self._ids([first for first, _ in parts])
-        return [first + b"".join(map(known, rest)) for first, (_, rest) in zip(firsts, parts)]
+        ids = [first + b"".join(map(known, rest)) for first, (_, rest) in zip(firsts, parts)]
+        for chunk in missing[max(0, MEMORY_CHUNKS - len(self._known) + len(missing)):]:
+            del self._known[chunk]
+        return ids
 
 
 class PlainWords:
