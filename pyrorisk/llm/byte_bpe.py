@@ -26,6 +26,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 OUTPUT_BYTES = 8 << 20
+#: Remembered chunks per worker. Merging costs more here than in a compiled library, so more are kept.
+MEMORY_CHUNKS = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -107,7 +109,7 @@ def rank_encoder(path: str, pattern: str = PATTERN) -> ChunkEncoder:
     def encode_chunks(chunks: list[str]) -> list[bytes]:
         return [packed([i for piece in pieces(chunk) for i in merge_piece(piece.encode(), ranks)]) for chunk in chunks]
 
-    return ChunkEncoder(encode_chunks)
+    return ChunkEncoder(encode_chunks, MEMORY_CHUNKS)
 
 
 class CompiledRanks(ColumnEncoder):

@@ -16,12 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 from pyrorisk.llm.arrow_text import row_slices
 
 #: Chunks that a worker remembers. They are the first it meets, so the common ones are among them.
-MEMORY_CHUNKS = 250_000
+MEMORY_CHUNKS = 400_000
 SLICE_BYTES = 2 << 20
 
 _SPACE_RUN = re.compile(r" (?:\s|$)")
@@ -60,8 +59,8 @@ class ColumnEncoder:
 class ChunkEncoder(ColumnEncoder):
     """Encodes texts as little-endian unsigned 32-bit ids, given a function from chunks to their ids."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
-        self._ids = encode_chunks
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], memory_chunks: int = MEMORY_CHUNKS):
+        self._ids, self._memory_chunks = encode_chunks, memory_chunks
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -72,7 +71,7 @@ class ChunkEncoder(ColumnEncoder):
         known = self._known.__getitem__
         firsts = self._ids([first for first, _ in parts])
         ids = [first + b"".join(map(known, rest)) for first, (_, rest) in zip(firsts, parts)]
-        for chunk in missing[max(0, MEMORY_CHUNKS - len(self._known) + len(missing)):]:
+        for chunk in missing[max(0, self._memory_chunks - len(self._known) + len(missing)):]:
             del self._known[chunk]
         return ids
 
@@ -97,7 +96,9 @@ class PlainWords:
         self._between = ranks[b"\1\0"] = max(vocabulary.values()) + 1
         self._library = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         words = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._words = regex.compile(f"\\x01|(?:{words.replace('[^', '[^' + chr(92) + 'x01')})").findall
+        for of_any_script, of_ascii in ((r"\p{L}", "a-z"), (r"\p{N}", "0-9"), ("[^", r"[^\x01")):
+            words = words.replace(of_any_script, of_ascii)
+        self._words = re.compile(rf"\x01|{words}", re.ASCII).findall
         self._encode_chunks = encode_chunks
 
     @classmethod
