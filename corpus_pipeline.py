@@ -14,6 +14,9 @@ from pyrorisk.llm.components import staged
 from pyrorisk.llm.encoding import token_file
 from pyrorisk.sources import read_table
 
+#: Passages of more than 50 words count as repeated text.
+REPEATED_WORDS = 51
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
@@ -27,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages that they share with each other; n_chars is counted anew."""
-    cleaned = repeated_text.remove_repeats(docs)
+    """Documents without the passages of REPEATED_WORDS or more words that they share with each other; n_chars is counted anew."""
+    cleaned = repeated_text.remove_repeats(docs, REPEATED_WORDS)
     return cleaned.select(*[F.col("kept_text").alias("text") if c == "text"
                             else F.length("kept_text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
                             else c for c in docs.columns])

@@ -50,27 +50,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end byte of every word, ASCII letters folded to lower case.
-
-    Words are runs of non-space bytes within one row. The hash is a polynomial over
-    the word's bytes, mixed to 64 bits.
-    """
-    if len(data) == 0:
-        none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end byte of every word, a run of non-space bytes within one row."""
     inside = ~IS_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
     first[rows] |= inside[rows]
-    starts = np.flatnonzero(first)
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end byte of every word, ASCII letters folded to lower case.
+
+    The hash is a polynomial over the word's bytes, mixed to 64 bits.
+    """
+    starts, ends = word_places(data, offsets)
     if len(starts) == 0:
         return np.zeros(0, np.uint64), starts, starts
-    letters = np.flatnonzero(inside)
-    run_at = np.flatnonzero(first[letters])
-    lengths = np.diff(np.append(run_at, len(letters)))
+    letters = np.flatnonzero(~IS_SPACE[data])
+    lengths = ends - starts
+    run_at = np.cumsum(lengths) - lengths
     powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64), dtype=np.uint64)
     place = np.arange(len(letters)) - np.repeat(run_at, lengths)
     sums = np.add.reduceat(FOLDED_VALUES[data[letters]] * powers[place], run_at)
-    return mix(sums), starts, starts + lengths
+    return mix(sums), starts, ends

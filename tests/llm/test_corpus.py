@@ -61,6 +61,27 @@ def test_repeated_text_is_removed_wherever_it_stands(docs, rows, monkeypatch, ma
     same_rows([(r.doc_id, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found], expected)
 
 
+@pytest.mark.parametrize("max_group", [8192, 1])
+def test_repeated_words_are_removed_however_short(spark, rows, monkeypatch, max_group):
+    monkeypatch.setattr(repeated_text, "MAX_GROUP", max_group)
+    rng = np.random.default_rng(8)
+    # Made-up passages of two-letter words: 51 words have 152 bytes.
+    long, short = (" ".join(f"{a}{b}" for a, b in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (n, 2))) for n in (51, 50))
+    texts = [row[1] for row in rows] + [f"{invented(20 + i, 30)} from{i} {p} to{i} {invented(30 + i, 30)}" for i, p in enumerate(
+        (long, long.replace(" ", " \n"), short, short))]
+    words, seen = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode()) for text in texts], Counter()
+    for w in words:
+        seen.update(tuple(w[i:i + 51]) for i in range(len(w) - 50))
+    expected = []
+    for i, w in enumerate(words):
+        gone = {k for j in range(len(w) - 50) if seen[tuple(w[j:j + 51])] > 1 for k in range(j, j + 51)}
+        expected.append((i, len([k for k in gone if k - 1 not in gone]), [x for k, x in enumerate(w) if k not in gone]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = repeated_text.remove_repeats(table, 51).collect()
+    same_rows([(r.doc_id, r.n_spans, bytes(r.kept_bytes).split()) for r in found], expected)
+    assert len(expected[-4][2]) == len(expected[-3][2]) == 62 and len(expected[-1][2]) == 112
+
+
 def test_colliding_hashes_are_resolved_by_bytes():
     near, far = repeated_text.Suffixes([b"x" * 300, b"x" * 250 + b"y"]), repeated_text.Suffixes([b"a" * 200, b"a" * 160])
     assert repeated_text._longest_by_bytes(near, far, 0, np.array([0, 1])) == 250
