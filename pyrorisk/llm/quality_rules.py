@@ -19,8 +19,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 #: Measure -> smallest quartile range a group is taken to have, so that a very even group does not reject mild outliers.
-MEASURES = {"symbol_share": 0.05, "duplicate_line_share": 0.15, "mean_word_chars": 1.0}
+#: For symbols that allows for no more than a single one in the shortest texts.
+MEASURES = {"symbol_share": 0.01, "duplicate_line_share": 0.15, "mean_word_chars": 1.0}
 FENCE = 3.0
+#: Where most documents are equal, quartiles hide the spread of the rest; octiles show it. A normal distribution has
+#: a quartile range of this share of its range between the first and the last octile.
+OCTILE_SHARE = 0.586
 MIN_GROUP = 200
 SKETCH_K = 400
 
@@ -84,7 +88,7 @@ def adaptive_fences(measured: DataFrame) -> DataFrame:
     """One row per (lang, source) with ``<measure>_low`` and ``<measure>_high``.
 
     A fence lies FENCE quartile ranges outside the quartiles of the documents that
-    pass the base rules. Sources with fewer than MIN_GROUP such documents take the
+    pass the base rules; OCTILE_SHARE of the octile range counts instead where it is wider. Sources with fewer than MIN_GROUP such documents take the
     sketch merged over their language. Null is a language and a source of its own.
     """
     usable = [F.when(~F.col("base_failed"), F.col(m)) for m in MEASURES]
@@ -101,11 +105,12 @@ def adaptive_fences(measured: DataFrame) -> DataFrame:
         return F.when(F.col("_lang_n") > 0, F.kll_sketch_get_quantile_double(m, F.lit(rank)))
 
     quartiles = chosen.select("lang", "source", *[
-        quantile(m, rank).alias(f"_{m}_{name}") for m in MEASURES for name, rank in (("q1", 0.25), ("q3", 0.75))])
+        quantile(m, rank).alias(f"_{m}_{name}") for m in MEASURES for name, rank in (("o1", 0.125), ("q1", 0.25), ("q3", 0.75), ("o7", 0.875))])
     fences = []
     for m, least in MEASURES.items():
         q1, q3 = F.col(f"_{m}_q1"), F.col(f"_{m}_q3")
-        reach = FENCE * F.greatest(q3 - q1, F.lit(least))
+        octiles = F.col(f"_{m}_o7") - F.col(f"_{m}_o1")
+        reach = FENCE * F.greatest(q3 - q1, OCTILE_SHARE * octiles, F.lit(least))
         fences += [(q1 - reach).alias(f"{m}_low"), (q3 + reach).alias(f"{m}_high")]
     return quartiles.select("lang", "source", *fences)
 

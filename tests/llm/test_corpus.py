@@ -248,6 +248,19 @@ def test_quality_rules_count_and_reject_repeats(docs, spark):
     assert (row.n_words, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.kept) == (17, 2, 1, 10, False)
 
 
+def test_symbols_are_judged_by_what_is_usual_in_the_source(spark):
+    # Made-up texts: few menus stand among the prose, while every fifth of the tables has as many bars.
+    def text(i: int, bars: int) -> str:
+        return " ".join(f"{i:03}{k:02}" + " |" * (k < bars) for k in range(40))
+
+    prose = [(i, text(i, 12 if i % 20 == 0 else 0), "en", "prose") for i in range(300)]
+    tables = [(i, text(i, 12 if i % 5 == 0 else 0), "en", "tables") for i in range(300, 600)]
+    single = [(600, "a few short words & no more than ten of them", "en", "prose")]
+    table = spark.createDataFrame(prose + tables + single, "doc_id bigint, text string, lang string, source string")
+    found = quality_rules.judge_documents(quality_rules.measure_documents(table)).filter("not kept").collect()
+    assert sorted(r.doc_id for r in found) == list(range(0, 300, 20))
+
+
 def test_empty_tables_give_empty_results(none):
     assert repeated_text.remove_repeats(none).count() == 0
     assert near_duplicates.near_duplicate_groups(none).count() == 0
