@@ -168,6 +168,20 @@ def test_language_model_beats_unigrams_on_held_out_text(spark):
     assert {r.n_tokens for r in scores if r.doc_id == 1000} == {1}
 
 
+def test_language_model_learns_what_follows_rare_words(spark):
+    rng = np.random.default_rng(7)
+    # Made-up words, all equally common, each with one follower.
+    follow = rng.permutation(500)
+    made_up = []
+    for i in range(300):
+        words = [int(rng.integers(500))]
+        for _ in range(60):
+            words.append(int(follow[words[-1]]))
+        made_up.append((i, " ".join(f"w{w}" for w in words)))
+    scores = language_model.score_documents(spark.createDataFrame(made_up, "doc_id bigint, text string")).filter("held_out").collect()
+    assert scores and sum(r.score for r in scores) > 0.2 * sum(r.base_score for r in scores)
+
+
 def test_packing_places_every_token_once():
     lengths = [1, 2048, 5000, 7, 900, 900, 900, 1] + [3] * 50
     bins = packing.pack_lengths(lengths)
