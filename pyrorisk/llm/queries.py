@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrorisk.llm import (byte_bpe, language_model, license_scan, near_duplicates, packing, quality_rules, repeated_text,
-                          token_files, token_rollup, vector_search)
+                          sentence_pieces, token_files, token_rollup, vector_search, whitening)
 from pyrorisk.llm.components import staged
 from pyrorisk.llm.encoding import token_file
 from pyrorisk.session import checkpoint_dir
@@ -92,3 +92,32 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", vector_search.integer_vector("embedding", 256).alias("vector"))
     return vector_search.top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """The first whitened coordinates of each embedding, one row per component, fitted on all embeddings in 1/64 steps.
+
+    Every row also has the share of the variance that its component explains, and how far
+    the covariance of all whitened coordinates is from the identity.
+    """
+    entries = F.transform(vector_search.integer_vector("embedding", 64), lambda x: x + 1_000_000)
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", entries.alias("vector"))
+    fitted = whitening.fit_whitening(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    white = whitening.whiten(vectors, fitted, components)
+    error = whitening.identity_error(white, fitted, components)
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances[:components]]).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("vector").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each text's SentencePiece ids, written as decimal numbers, and of the text that they decode to."""
+    model = token_file("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode_documents(sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
