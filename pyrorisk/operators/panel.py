@@ -11,10 +11,10 @@ rows, not days: date gaps are never filled.
 
 Partitioning
 ------------
-``scope="series"`` partitions every window by (region, biome) and so scales with
-the number of series. ``scope="biome"`` needs the whole biome in one ordered
-partition for the weather history; the series windows are then evaluated on the
-same biome partitioning so the job shuffles the panel once.
+Windows over rows are partitioned by series in either scope, so a biome with a large
+share of all rows is spread over its series. In ``scope="biome"`` a series needs only
+the last seven rows and the length of the dry run before its first row; both are carried
+from series to series in a table with one row per series.
 """
 
 from __future__ import annotations
@@ -41,22 +41,53 @@ PANEL_COLUMNS = [
 DRY_LIMIT_MM = 1.0
 RISK_QUANTILE = 0.75
 SCOPES = ("biome", "series")
+SERIES = ("region", "biome")
+# Rows that the weather history looks back on, and their values in it.
+HISTORY_ROWS = 7
+HISTORY_VALUES = ("precip_mm", "humidity_pct", "temp_c")
 
 
 def series_window() -> WindowSpec:
     """Rows of one (region, biome) series in time order, equal keys ordered by count and load time."""
-    return Window.partitionBy("region", "biome").orderBy("obs_date", "hotspots", "loaded_at")
+    return Window.partitionBy(*SERIES).orderBy("obs_date", "hotspots", "loaded_at")
 
 
-def biome_window() -> WindowSpec:
-    """All rows of one biome: regions in code-point order with NULL last, then time order."""
-    return Window.partitionBy("biome").orderBy(F.asc_nulls_last("region"), "obs_date", "hotspots", "loaded_at")
+def _is_wet(limit: float) -> Column:
+    return F.coalesce(F.col("precip_mm"), F.lit(0.0)) >= F.lit(limit)
 
 
-def sequence_window(scope: str) -> WindowSpec:
+def with_previous_series(df: DataFrame, limit: float = DRY_LIMIT_MM) -> DataFrame:
+    """Number each series' rows (``_n``) and add what its biome's earlier series leave behind.
+
+    ``_earlier`` holds the weather of up to HISTORY_ROWS rows before the series' first
+    row, ``_dry_before`` the number of dry rows that end there. Series of a biome follow
+    each other by region, NULL last; short ones hand on what came before them.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
+    numbered = df.withColumns({"_n": F.row_number().over(series_window()), "_size": size})
+    last_rows = F.when(F.col("_n") > F.col("_size") - HISTORY_ROWS, F.struct("_n", *HISTORY_VALUES))
+    ends = numbered.groupBy(*SERIES).agg(
+        F.max("_n").alias("rows"), F.max(F.when(_is_wet(limit), F.col("_n"))).alias("last_wet"),
+        F.sort_array(F.collect_list(last_rows)).alias("tail"))
+    along = Window.partitionBy("biome").orderBy(F.asc_nulls_last("region"))
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    tails = F.flatten(F.collect_list("tail").over(along.rowsBetween(-HISTORY_ROWS, -1)))
+    carried = ends.select(
+        *[F.col(c).alias(f"_of_{c}") for c in SERIES], _last(tails, F.lit(HISTORY_ROWS)).alias("_earlier"),
+        (F.col("start") - F.coalesce(F.max(F.col("start") + F.col("last_wet")).over(before), F.lit(0))).alias("_dry_before"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in SERIES]
+    return numbered.join(carried, same).drop("_size", *[f"_of_{c}" for c in SERIES])
+
+
+def _last(values: Column, n: Column) -> Column:
+    """The last ``n`` elements of an array, or all if it has fewer."""
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), F.greatest(n, F.lit(0)))
+
+
+def _check_scope(scope: str) -> None:
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}, got {scope!r}")
-    return biome_window() if scope == "biome" else series_window()
 
 
 def _trailing(w: WindowSpec, n: int) -> WindowSpec:
@@ -119,33 +150,57 @@ def hotspot_history_features(df: DataFrame, w: WindowSpec | None = None) -> Data
     })
 
 
-def weather_history_features(df: DataFrame, scope: str = "biome") -> DataFrame:
+def weather_history_features(df: DataFrame, scope: str = "biome", w: WindowSpec | None = None) -> DataFrame:
     """Trailing 7-row rain total and humidity / temperature means along the chosen sequence.
 
     Rain is 0 where no earlier row has a value; the means fall back to the row's own value.
+    ``w`` replaces the window of a series.
     """
-    w = sequence_window(scope)
-    return df.withColumns({
-        "precip_sum7": F.coalesce(F.sum("precip_mm").over(_trailing(w, 7)), F.lit(0.0)),
-        "humidity_mean7": F.coalesce(F.avg("humidity_pct").over(_trailing(w, 7)), F.col("humidity_pct")),
-        "temp_mean7": F.coalesce(F.avg("temp_c").over(_trailing(w, 7)), F.col("temp_c")),
-    })
-
-
-def dry_streaks(df: DataFrame, scope: str = "biome", limit: float = DRY_LIMIT_MM) -> DataFrame:
+    _check_scope(scope)
+    before = _trailing(w or series_window(), HISTORY_ROWS)
+    found = {"precip_sum7": F.sum("precip_mm").over(before), "humidity_mean7": F.avg("humidity_pct").over(before),
+             "temp_mean7": F.avg("temp_c").over(before)}
+    if scope == "biome":
+        # Only a series' first rows look back beyond it; all others keep their window's value.
+        df = df if "_earlier" in df.columns else with_previous_series(df)
+        own = F.collect_list(F.when(F.col("_n") <= HISTORY_ROWS, F.struct("_n", *HISTORY_VALUES))).over(before)
+        df = df.withColumns({**found, "_own": own}).withColumn(
+            "_seen", F.when(F.col("_n") <= HISTORY_ROWS, F.concat(_last(F.col("_earlier"), HISTORY_ROWS + 1 - F.col("_n")), "_own")))
+        first = F.col("_n") <= HISTORY_ROWS
+        found = {name: F.when(first, _summed(value, mean)).otherwise(F.col(name)) for name, value, mean in (
+            ("precip_sum7", "precip_mm", False), ("humidity_mean7", "humidity_pct", True), ("temp_mean7", "temp_c", True))}
+    own_value = {"precip_sum7": F.lit(0.0), "humidity_mean7": F.col("humidity_pct"), "temp_mean7": F.col("temp_c")}
+    return df.withColumns({name: F.coalesce(value, own_value[name]) for name, value in found.items()}).drop(
+        "_n", "_earlier", "_dry_before", "_own", "_seen")
+
+
+def _summed(value: str, mean: bool) -> Column:
+    """Sum or mean of one value of the rows in ``_seen``, NULL where none has it."""
+    known = F.filter(F.transform("_seen", lambda row: row[value]), lambda x: x.isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda a, x: a + x)
+    return F.when(F.size(known) > 0, total / F.size(known) if mean else total)
+
+
+def dry_streaks(df: DataFrame, scope: str = "biome", limit: float = DRY_LIMIT_MM, w: WindowSpec | None = None) -> DataFrame:
     """Length of the current run of dry rows including this one; a wet row is 0.
 
-    A row is wet when rain >= ``limit`` (missing rain counts as 0 mm). With ``rn`` the
-    row number, the streak is ``rn`` minus the row number of the last wet row so far:
-    two window expressions over one sort, no per-row state.
+    A row is wet when rain >= ``limit`` (missing rain counts as 0 mm). With ``_n`` the
+    row number, the streak is ``_n`` minus the number of the last wet row so far, and
+    before the first wet row of a series also what was dry before it. ``w`` replaces the
+    window of a series.
     """
-    w = sequence_window(scope)
-    # row_number cannot be nested inside another window aggregate, so number rows first.
-    numbered = df.withColumn("_rn", F.row_number().over(w))
-    wet = F.coalesce(F.col("precip_mm"), F.lit(0.0)) >= F.lit(limit)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_wet = F.max(F.when(wet, F.col("_rn"))).over(running)
-    return numbered.withColumn("dry_streak", (F.col("_rn") - F.coalesce(last_wet, F.lit(0))).cast("bigint")).drop("_rn")
+    _check_scope(scope)
+    w = w or series_window()
+    if scope == "biome":
+        numbered = df if "_dry_before" in df.columns else with_previous_series(df, limit)
+    else:
+        # row_number cannot be nested inside another window aggregate, so number rows first.
+        numbered = df.withColumns({"_n": F.row_number().over(w), "_dry_before": F.lit(0)})
+    last_wet = F.max(F.when(_is_wet(limit), F.col("_n"))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    streak = F.col("_n") - F.coalesce(last_wet, -F.col("_dry_before"))
+    kept = ("_n", "_earlier", "_dry_before") if "_earlier" in df.columns else ()
+    return numbered.withColumn("dry_streak", streak.cast("bigint")).drop(
+        *[c for c in ("_n", "_earlier", "_dry_before") if c not in kept])
 
 
 def next_observation(df: DataFrame, w: WindowSpec | None = None) -> DataFrame:
@@ -154,16 +209,17 @@ def next_observation(df: DataFrame, w: WindowSpec | None = None) -> DataFrame:
     return df.withColumn("hotspots_next", F.lead("hotspots").over(w))
 
 
-def label_next_day_risk(df: DataFrame, quantile: float = RISK_QUANTILE) -> DataFrame:
-    """Drop rows without a next observation or region, then threshold ``hotspots_next`` per biome.
+def label_next_day_risk(df: DataFrame, quantile: float = RISK_QUANTILE, place: str = "region") -> DataFrame:
+    """Drop rows without a next observation or ``place``, then threshold ``hotspots_next`` per biome.
 
     The threshold is the exact ``quantile`` (linear interpolation) of the remaining
-    rows' next counts in the biome, taken as a window aggregate over the biome so it
-    needs no join; ties with the threshold are high risk.
+    rows' next counts in the biome; ties with the threshold are high risk. Next counts
+    are whole and repeat, and the aggregate keeps each distinct one with its number of
+    rows, so no task holds the rows of a biome.
     """
-    kept = df.where(F.col("hotspots_next").isNotNull() & F.col("region").isNotNull())
-    by_biome = Window.partitionBy("biome")
-    labelled = kept.withColumn("risk_threshold", F.percentile("hotspots_next", F.lit(quantile)).over(by_biome))
+    kept = df.where(F.col("hotspots_next").isNotNull() & F.col(place).isNotNull())
+    thresholds = kept.groupBy("biome").agg(F.percentile("hotspots_next", F.lit(quantile)).alias("risk_threshold"))
+    labelled = kept.join(thresholds, "biome")
     return labelled.withColumn("high_risk", (F.col("hotspots_next") >= F.col("risk_threshold")).cast("int"))
 
 
@@ -235,9 +291,7 @@ def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome",
     joined = join_weather_to_hotspots(clean, weather)
     imputed = impute_weather_gaps(joined)
     if scope == "biome":
-        # Weather history first: its biome partitioning also serves the series windows.
-        with_weather = dry_streaks(weather_history_features(imputed, "biome"), "biome")
-        featured = hotspot_history_features(with_weather)
+        featured = hotspot_history_features(weather_history_features(dry_streaks(with_previous_series(imputed)), "biome"))
     else:
         featured = dry_streaks(weather_history_features(hotspot_history_features(imputed), "series"), "series")
     labelled = label_next_day_risk(next_observation(featured), quantile)
