@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyrorisk.llm.components import staged
+from pyrorisk.operators.components import staged
 
 SHARD_ROWS = 8192
 LEAF_ROWS = 128

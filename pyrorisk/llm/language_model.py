@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyrorisk.llm.arrow_text import row_slices, text_bytes, word_hashes
-from pyrorisk.llm.components import staged
+from pyrorisk.operators.components import staged
 
 CONCENTRATION = 1.0
 BURN_IN = 2

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyrorisk.llm import (byte_bpe, language_model, license_scan, near_duplicates, packing, quality_rules, repeated_text,
                           sentence_pieces, token_files, token_rollup, vector_search, whitening)
-from pyrorisk.llm.components import staged
+from pyrorisk.operators.components import staged
 from pyrorisk.llm.encoding import token_file
 from pyrorisk.session import checkpoint_dir
 from pyrorisk.sources import read_table

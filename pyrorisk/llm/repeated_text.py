@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pyrorisk.llm.arrow_text import BASE, BYTE_VALUES, mix, row_slices, text_bytes, word_places
-from pyrorisk.llm.components import staged
+from pyrorisk.operators.components import staged
 
 WIDTH = 400
 CODE_BYTES = 8
