@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pyrorisk.functions.parse import hours_between, utc_date
 from pyrorisk.functions.text import strip_unicode_space
+from pyrorisk.operators.hotspots import CLEAN_HOTSPOT_ROWS_SQL, MISSING_BIOME
 from pyrorisk.sources.tables import require_columns
 
 DETECTION_COLUMNS = [
@@ -73,6 +74,23 @@ def daily_detection_counts(detections: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hotspots"))
 
 
+def reconcile_hotspot_sources(clean: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts of the landed hotspot file beside those of the raw detections, one row per key of either.
+
+    Of a key sent several times the newest row counts, then the larger count. Both sides
+    are reduced to one row per key before they meet.
+    """
+    key = ["obs_date", "region", "biome"]
+    newest = F.max(F.struct("loaded_at", "hotspots"))["hotspots"].alias("file_hotspots")
+    file = clean.withColumn("region", strip_unicode_space("region")).groupBy(*key).agg(newest)
+    detected = counts.withColumn("biome", F.coalesce("biome", F.lit(MISSING_BIOME))).groupBy(*key).agg(
+        F.sum("hotspots").alias("detected_hotspots"))
+    joined = file.alias("f").join(detected.alias("d"), [F.col(f"f.{c}").eqNullSafe(F.col(f"d.{c}")) for c in key], "full")
+    difference = F.coalesce("file_hotspots", F.lit(0.0)) - F.coalesce("detected_hotspots", F.lit(0))
+    return joined.select(*[F.coalesce(f"f.{c}", f"d.{c}").alias(c) for c in key], "file_hotspots", "detected_hotspots",
+                         difference.alias("difference"))
+
+
 def monthly_detection_totals(counts: DataFrame, period_start: str = "2025-01-01", period_end: str = "2025-06-30") -> DataFrame:
     """Detections per (month end, biome) for every month of the period and every biome found; empty cells are 0.
 
@@ -227,3 +245,14 @@ g AS (
 SELECT rank::INTEGER AS rank, municipality_id, municipality, detections::BIGINT AS detections, share
 FROM r WHERE rank <= 20
 """
+
+RECONCILE_HOTSPOT_SOURCES_SQL = f"""
+WITH f AS (
+  SELECT obs_date, regexp_replace(region, '^{_WS}+|{_WS}+$', '', 'g') AS region, biome, hotspots, loaded_at FROM ({CLEAN_HOTSPOT_ROWS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY obs_date, regexp_replace(region, '^{_WS}+|{_WS}+$', '', 'g'), biome
+                               ORDER BY loaded_at DESC, hotspots DESC) = 1
+), d AS (SELECT obs_date, region, coalesce(biome, 'nan') AS biome, sum(hotspots)::BIGINT AS n FROM ({DAILY_DETECTION_COUNTS_SQL}) GROUP BY ALL)
+SELECT coalesce(f.obs_date, d.obs_date) AS obs_date, coalesce(f.region, d.region) AS region, coalesce(f.biome, d.biome) AS biome,
+       f.hotspots AS file_hotspots, d.n AS detected_hotspots, coalesce(f.hotspots, 0) - coalesce(d.n, 0) AS difference
+FROM f FULL JOIN d ON f.obs_date = d.obs_date AND f.region IS NOT DISTINCT FROM d.region AND f.biome = d.biome
+"""

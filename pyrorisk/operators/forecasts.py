@@ -47,6 +47,10 @@ def forecast_roc_auc(outcomes: DataFrame) -> DataFrame:
     return ev.roc_auc(outcomes, ["model"])
 
 
+def alert_cutoff_curve(outcomes: DataFrame) -> DataFrame:
+    return ev.cutoff_curve(outcomes, ["model"])
+
+
 def forecast_metrics(outcomes: DataFrame) -> DataFrame:
     m = ev.classification_metrics(outcomes, ["model"])
     return m.select("model", "rows", "accuracy", "precision", "recall", "f1", "roc_auc")
@@ -164,3 +168,11 @@ UNION ALL SELECT model, 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n,
 FORECAST_METRICS_BY_BIOME_SQL = _metric_sql("model, biome", FORECAST_OUTCOMES_SQL) + """
 SELECT model, biome, tn, fp, fn, tp, accuracy, precision, recall, f1, roc_auc FROM m
 """
+ALERT_CUTOFF_CURVE_SQL = f"""
+WITH o AS (SELECT model, score AS cutoff, label FROM ({FORECAST_OUTCOMES_SQL}) WHERE score IS NOT NULL),
+c AS (SELECT a.model, a.cutoff, count(*) FILTER (WHERE o.label = 1 AND o.cutoff >= a.cutoff) AS tp,
+             count(*) FILTER (WHERE o.label = 0 AND o.cutoff >= a.cutoff) AS fp,
+             count(*) FILTER (WHERE o.label = 1 AND o.cutoff < a.cutoff) AS fn
+      FROM (SELECT DISTINCT model, cutoff FROM o) a JOIN o ON o.model = a.model GROUP BY a.model, a.cutoff)
+SELECT model, cutoff, tp, fp, fn, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM c
+"""

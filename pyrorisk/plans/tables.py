@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrorisk.operators import detections as det
+from pyrorisk.operators import fires, known_inputs, municipal
 from pyrorisk.operators import forecasts as fc
 from pyrorisk.operators import hotspots as hs
 from pyrorisk.operators import panel as pn
@@ -194,6 +195,10 @@ def daily_detection_counts(spark: SparkSession, base: str) -> DataFrame:
     return det.daily_detection_counts(_detections(spark, base))
 
 
+def reconcile_hotspot_sources(spark: SparkSession, base: str) -> DataFrame:
+    return det.reconcile_hotspot_sources(clean_hotspot_rows(spark, base), daily_detection_counts(spark, base))
+
+
 def monthly_detection_totals(spark: SparkSession, base: str) -> DataFrame:
     return det.monthly_detection_totals(daily_detection_counts(spark, base))
 
@@ -210,6 +215,14 @@ def approx_daily_active_municipalities(spark: SparkSession, base: str) -> DataFr
     return det.approx_daily_active_municipalities(dedupe_detections(spark, base))
 
 
+def fire_events(spark: SparkSession, base: str) -> DataFrame:
+    return fires.fire_events(dedupe_detections(spark, base))
+
+
+def municipal_risk_panel(spark: SparkSession, base: str) -> DataFrame:
+    return municipal.municipal_risk_panel(dedupe_detections(spark, base), build_weather_table(spark, base))
+
+
 def panel_from_detections(spark: SparkSession, base: str) -> DataFrame:
     counts = pn.hotspot_input_from_counts(daily_detection_counts(spark, base))
     return pn.panel_from_clean(counts, primary_weather(spark, base), "biome")
@@ -221,6 +234,11 @@ def merge_risk_forecasts(spark: SparkSession, base: str) -> DataFrame:
     return fc.merge_risk_forecasts(read_table(spark, base, "risk_forecasts"))
 
 
+def forecast_inputs_as_known(spark: SparkSession, base: str) -> DataFrame:
+    forecasts = merge_risk_forecasts(spark, base).select("forecast_id", "model", "issued_at", "target_date", "region", "biome")
+    return known_inputs.forecast_inputs_as_known(forecasts, dedupe_detections(spark, base))
+
+
 def forecast_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_outcomes(merge_risk_forecasts(spark, base), build_risk_panel(spark, base))
 
@@ -229,6 +247,10 @@ def forecast_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_confusion_matrix(forecast_outcomes(spark, base))
 
 
+def alert_cutoff_curve(spark: SparkSession, base: str) -> DataFrame:
+    return fc.alert_cutoff_curve(forecast_outcomes(spark, base))
+
+
 def forecast_metrics(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_metrics(forecast_outcomes(spark, base))
 
