@@ -3,6 +3,7 @@
 Spark's own casts are lenient in ways that change results ('1d' casts to 1.0,
 '2025' parses as a date) and raise under ANSI mode, so every parser here first
 checks the text shape with a regular expression and then uses a ``try_`` form.
+Patterns end in ``\\z``, as ``$`` would let a line break follow.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same with an optional exponent, for JSON numbers rendered as text.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # ISO calendar date, optionally followed by a space and a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -39,6 +39,17 @@ class Fitted:
     score: Callable[[DataFrame], DataFrame]
 
 
+#: How each MLlib family turns its class-1 share into a class: from a half on, or above it.
+CLASS_RULES = {"logistic_regression": ">=", "decision_tree": ">", "random_forest": ">", "gradient_boosting": ">=",
+               "hist_gradient_boosting": ">="}
+
+
+def scorer(name: str, model: Any) -> Fitted:
+    """The fit / score interface for a fitted model of family ``name``."""
+    rule = CLASS_RULES.get(name)
+    return Fitted(name, model, (lambda df: _positive_share(df, model, rule)) if rule else model.score)
+
+
 def _positive_share(df: DataFrame, model, rule: str) -> DataFrame:
     """MLlib output → score = P(class 1); prediction by the model's own rule ('>=' or '>')."""
     out = model.transform(df).withColumn("score", vector_to_array("probability")[1])
@@ -60,7 +71,7 @@ def fit_logistic_regression(train: DataFrame, c: float = 1.0, max_iter: int = 20
                             regParam=1.0 / (c * total_weight(train)), elasticNetParam=0.0,
                             standardization=False, maxIter=max_iter, tol=1e-10, family="binomial")
     model = lr.fit(train)
-    return Fitted("logistic_regression", model, lambda df: _positive_share(df, model, ">="))
+    return scorer("logistic_regression", model)
 
 
 def fit_decision_tree(train: DataFrame, max_depth: int = 30, seed: int = SEED) -> Fitted:
@@ -69,7 +80,7 @@ def fit_decision_tree(train: DataFrame, max_depth: int = 30, seed: int = SEED) -
                                 maxDepth=max_depth, maxBins=TREE_BINS, minInstancesPerNode=1, minInfoGain=0.0,
                                 seed=seed, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     model = dt.fit(train)
-    return Fitted("decision_tree", model, lambda df: _positive_share(df, model, ">"))
+    return scorer("decision_tree", model)
 
 
 def fit_random_forest(train: DataFrame, trees_count: int = 100, max_depth: int = 30, min_leaf: int = 1,
@@ -91,7 +102,7 @@ def fit_gradient_boosting(train: DataFrame, rounds: int = 100, depth: int = 3, r
                         maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed, cacheNodeIds=True,
                         checkpointInterval=10)
     model = gbt.fit(train)
-    return Fitted("gradient_boosting", model, lambda df: _positive_share(df, model, ">="))
+    return scorer("gradient_boosting", model)
 
 
 def fit_hist_gradient_boosting(train: DataFrame, rounds: int = 100, bins: int = 255, min_leaf: int = 20,
@@ -101,27 +112,27 @@ def fit_hist_gradient_boosting(train: DataFrame, rounds: int = 100, bins: int =
                         maxDepth=depth, stepSize=rate, maxBins=bins, minInstancesPerNode=min_leaf, seed=seed,
                         cacheNodeIds=True, checkpointInterval=10)
     model = gbt.fit(train)
-    return Fitted("hist_gradient_boosting", model, lambda df: _positive_share(df, model, ">="))
+    return scorer("hist_gradient_boosting", model)
 
 
 def fit_extra_trees(train: DataFrame, trees_count: int = 100, seed: int = SEED) -> Fitted:
     model = trees.fit_extra_trees(train, trees_count=trees_count, seed=seed)
-    return Fitted("extra_trees", model, model.score)
+    return scorer("extra_trees", model)
 
 
 def fit_adaboost(train: DataFrame, rounds: int = 50, seed: int = SEED) -> Fitted:
     model = trees.fit_adaboost(train, rounds=rounds)
-    return Fitted("adaboost", model, model.score)
+    return scorer("adaboost", model)
 
 
 def fit_knn(train: DataFrame, k: int = 7) -> Fitted:
     model = neighbors.ExactKnn(train, k=k)
-    return Fitted("knn", model, model.score)
+    return scorer("knn", model)
 
 
 def fit_svm_rbf(train: DataFrame, c: float = 1.0, seed: int = SEED) -> Fitted:
     model = kernels.fit_rbf_svm(train, c=c, seed=seed)
-    return Fitted("svm_rbf", model, model.score)
+    return scorer("svm_rbf", model)
 
 
 FITTERS: dict[str, Callable[[DataFrame], Fitted]] = {

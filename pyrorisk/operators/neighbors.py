@@ -103,12 +103,19 @@ class ExactKnn:
     """k-nearest-neighbour vote over all training rows (Euclidean, equal votes)."""
 
     def __init__(self, train: DataFrame, k: int = 7, train_block: int = TRAIN_BLOCK, query_block: int = QUERY_BLOCK):
-        self.k = k
-        self.train = train.select(vector_to_array("features").alias("f"), F.col("label").cast("int").alias("label"),
-                                  "region", "biome", "obs_date")
-        self.n_train = self.train.count()
-        self.train_block = train_block
-        self.query_block = query_block
+        self._keep(train.select(vector_to_array("features").alias("f"), F.col("label").cast("int").alias("label"),
+                                "region", "biome", "obs_date"), k, train_block, query_block)
+
+    def _keep(self, rows: DataFrame, k: int, train_block: int, query_block: int) -> None:
+        self.train, self.k, self.train_block, self.query_block = rows, k, train_block, query_block
+        self.n_train = rows.count()
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, **settings: int) -> ExactKnn:
+        """The model over training rows as :attr:`train` holds them, for example when they were saved."""
+        model = cls.__new__(cls)
+        model._keep(rows, **settings)
+        return model
 
     def candidates(self, queries: DataFrame) -> DataFrame:
         nq = queries.count()

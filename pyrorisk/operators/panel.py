@@ -19,12 +19,14 @@ from series to series in a table with one row per series.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pyrorisk.operators.hotspots import MISSING_BIOME, clean_hotspot_rows
+from pyrorisk.operators.weather import SITE_COLUMNS as WEATHER_SITE_COLUMNS
 from pyrorisk.operators.weather import primary_weather
-from pyrorisk.sources.tables import require_columns
+from pyrorisk.sources.files import read_csv_text
+from pyrorisk.sources.tables import HOTSPOT_REQUIRED, require_columns
 
 WEATHER_VALUES = ["temp_c", "temp_max_c", "temp_min_c", "humidity_pct", "precip_mm", "wind_ms", "wind_kmh"]
 SITE_COLUMNS = ["site", "lat", "lon"]
@@ -280,32 +282,51 @@ def hotspot_input_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome", quantile: float = RISK_QUANTILE,
-                     extra: tuple[str, ...] = ()) -> DataFrame:
-    """The labelled panel from cleaned hotspot rows and a (date, biome) weather series.
+def panel_features(clean: DataFrame, weather: DataFrame, scope: str = "biome") -> DataFrame:
+    """Every cleaned hotspot row with its model inputs and next observation, NULL on a series' last row.
 
-    Order of steps matters: imputation sees every row, the windows see every row
-    (including each series' last row and NULL-region rows), and the drop of rows
-    without a next observation happens before the per-biome threshold.
+    Order of steps matters: imputation and the windows see every row, including each
+    series' last row and NULL-region rows, which labelling drops.
     """
-    joined = join_weather_to_hotspots(clean, weather)
-    imputed = impute_weather_gaps(joined)
+    imputed = impute_weather_gaps(join_weather_to_hotspots(clean, weather))
     if scope == "biome":
         featured = hotspot_history_features(weather_history_features(dry_streaks(with_previous_series(imputed)), "biome"))
     else:
         featured = dry_streaks(weather_history_features(hotspot_history_features(imputed), "series"), "series")
-    labelled = label_next_day_risk(next_observation(featured), quantile)
-    return labelled.select(*PANEL_COLUMNS, *extra)
+    return next_observation(featured)
+
+
+def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome", quantile: float = RISK_QUANTILE,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """The labelled panel from cleaned hotspot rows and a (date, biome) weather series.
+
+    Rows without a next observation are dropped before the per-biome threshold is taken.
+    """
+    return label_next_day_risk(panel_features(clean, weather, scope), quantile).select(*PANEL_COLUMNS, *extra)
 
 
 def build_risk_panel(hotspots_raw: DataFrame, payloads: DataFrame, sites: DataFrame, scope: str = "biome",
                      extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw landed hotspot rows + weather payloads + sites -> the 28-column labelled panel, and ``extra`` columns such as loaded_at."""
-    require_columns(sites, ["site_id", "biome", "site", "lat", "lon", "is_primary"], "weather_sites")
+    require_columns(sites, WEATHER_SITE_COLUMNS, "weather_sites")
     clean = clean_hotspot_rows(hotspots_raw)
     return panel_from_clean(clean, primary_weather(payloads, sites), scope, extra=extra)
 
 
+def panel_from_csv(spark: SparkSession, hotspots: str, weather: str) -> DataFrame:
+    """The labelled panel and loaded_at from a hotspot CSV and the CSV of one weather series per biome.
+
+    Columns are found by their header; an empty field is NULL.
+    """
+    raw = require_columns(read_csv_text(spark, hotspots), HOTSPOT_REQUIRED, hotspots)
+    if "loaded_at" in raw.columns:
+        raw = raw.withColumn("loaded_at", F.col("loaded_at").try_cast("timestamp"))
+    series = require_columns(read_csv_text(spark, weather), ["obs_date", "biome", *SITE_COLUMNS, *WEATHER_VALUES], weather)
+    typed = series.withColumns({"obs_date": F.col("obs_date").try_cast("date"),
+                                **{c: F.col(c).try_cast("double") for c in ("lat", "lon", *WEATHER_VALUES)}})
+    return panel_from_clean(clean_hotspot_rows(raw), typed, extra=("loaded_at",))
+
+
 def panel_sort_order() -> list[Column]:
     """The stored order of a panel with loaded_at: region (NULL last), biome, date, count, load time."""
     return [F.asc_nulls_last("region"), *map(F.asc, ("biome", "obs_date", "hotspots", "loaded_at"))]

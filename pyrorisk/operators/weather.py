@@ -64,13 +64,18 @@ def weather_requests(sites: DataFrame) -> DataFrame:
     )
 
 
+PAYLOAD_COLUMNS = ["payload_id", "site_id", "fetched_at", "http_status", "body"]
+SITE_COLUMNS = ["site_id", "biome", "site", "lat", "lon", "is_primary"]
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``params`` (code -> date key -> leaf text) and ``status`` / ``missing`` to each payload row."""
-    require_columns(payloads, ["payload_id", "site_id", "fetched_at", "http_status", "body"], "weather_payloads")
+    require_columns(payloads, PAYLOAD_COLUMNS, "weather_payloads")
     body = F.col("body")
-    # As the only element of an array, the body must be one whole JSON value without text after it.
+    # The body must be one whole JSON value: the only element of an array, and followed by the next key of an object.
     elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT_JSON)
-    is_object = F.coalesce((F.size(elements) == 1) & body.rlike(r"^\s*\{"), F.lit(False))
+    next_key = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"next":1}')), "next int", _STRICT_JSON)["next"]
+    is_object = F.coalesce((F.size(elements) == 1) & (next_key == 1) & body.rlike(r"^\s*\{"), F.lit(False))
     parameters = F.from_json(F.from_json(body, TEXT_MAP)["properties"], TEXT_MAP)["parameter"]
     params = F.when(is_object, F.transform_values(F.from_json(parameters, TEXT_MAP), lambda _, series: F.from_json(series, TEXT_MAP)))
     expected = F.array(*[F.lit(p) for p in PARAMETERS])

@@ -13,9 +13,10 @@ class weights see training rows only.
 
 from __future__ import annotations
 
-import json
-import os
+import uuid
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,19 @@ from pyrorisk.operators import classifiers as clf
 from pyrorisk.operators import evaluation as ev
 from pyrorisk.operators import features as fx
 from pyrorisk.operators import neighbors
+from pyrorisk.operators import panel as pn
+from pyrorisk.operators.components import staged
+from pyrorisk.operators.saved_models import load_classifier, save_classifier
 from pyrorisk.plans import tables
 from pyrorisk.session import checkpoint_dir
+from pyrorisk.sources import TableStore
 
 SCORE_COLUMNS = ["region", "biome", "obs_date", "label", "prediction", "score"]
 CRITERION = "highest recall of the high-risk class, ties by F1 then ROC AUC"
 IMPORTANCE_TEST_SIZE = 0.25
 TOP_FEATURES = 12
+BACKTEST = ("month date, model string, train_rows bigint, test_rows bigint, positives bigint, accuracy double, precision double, "
+            "recall double, f1 double, roc_auc double")
 
 
 @dataclass
@@ -58,7 +65,11 @@ def split_panel(panel: DataFrame, test_size: float = fx.TEST_SIZE, seed: int = f
 
 
 def prepare(panel: DataFrame, test_size: float = fx.TEST_SIZE, seed: int = fx.SEED, scale: bool = True) -> Prepared:
-    split = split_panel(panel, test_size, seed)
+    return encode_split(split_panel(panel, test_size, seed), scale)
+
+
+def encode_split(split: DataFrame, scale: bool = True) -> Prepared:
+    """Encode labelled rows that have a ``split`` column, with everything fitted on their training rows."""
     train = split.where(F.col("split") == "train")
     prep = fx.fit_preprocessing(train, scale=scale)
     weights = fx.class_weights(train)
@@ -235,27 +246,107 @@ def score_panel_with_winner(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_comparison(spark: SparkSession, base: str, out: str) -> Comparison:
-    """The whole comparison job with its outputs under ``out``.
+    """The whole comparison job, published in the :class:`TableStore` ``out``; a rerun replaces it.
 
-    Writes ``leaderboard`` (Parquet), ``winner_report.json`` (one nested JSON
-    document, UTF-8, accents unescaped), the winner's fitted preprocessing pipeline
-    under ``winner_preprocessing`` and, for MLlib winners, the model under
-    ``winner_model``; then ``panel_scores`` with the winner's score of every row.
+    It holds ``leaderboard``, ``winner_report`` (one nested JSON document), ``panel_scores``
+    with the winner's score of every row, and in the folder ``winner`` the winning model
+    with its preprocessing, ready for :func:`load_classifier`.
     """
     cmp = compare(prepared(spark, base))
-    cmp.board.write.mode("overwrite").parquet(os.path.join(out, "leaderboard"))
-    report = winner_report_of(cmp).first().asDict(recursive=True)
-    os.makedirs(out, exist_ok=True)
-    with open(os.path.join(out, "winner_report.json"), "w", encoding="utf-8") as fh:
-        json.dump(report, fh, ensure_ascii=False, indent=2)
-    cmp.prepared.prep.model.write().overwrite().save(os.path.join(out, "winner_preprocessing"))
-    model = cmp.fitted[cmp.winner].model
-    if hasattr(model, "write"):
-        model.write().overwrite().save(os.path.join(out, "winner_model"))
-    score_all_rows(cmp).write.mode("overwrite").parquet(os.path.join(out, "panel_scores"))
+    run = TableStore(spark, out).new_run()
+    run.write("leaderboard", cmp.board)
+    run.write("winner_report", winner_report_of(cmp), file_format="json")
+    save_classifier(spark, cmp.fitted[cmp.winner], cmp.prepared.prep, run.folder("winner"))
+    run.write("panel_scores", score_all_rows(cmp))
+    run.publish()
     return cmp
 
 
+# --- forecasting with the winner ---------------------------------------------------
+
+def newest_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Each series' last row with its model inputs; nothing follows it yet, so the panel leaves it out."""
+    features = pn.panel_features(tables.clean_hotspot_rows(spark, base), tables.primary_weather(spark, base))
+    return features.where(F.col("hotspots_next").isNull() & F.col("region").isNotNull())
+
+
+def score_newest_rows(newest: DataFrame, model_folder: str) -> DataFrame:
+    """Forecasts of the saved model for the day after each row."""
+    fitted, prep = load_classifier(newest.sparkSession, model_folder)
+    encoded = prep.transform(newest).select("region", "biome", "obs_date", "features")
+    rows = staged(encoded, "newest-rows").withColumn("row_id", F.monotonically_increasing_id())
+    return fitted.score(rows).select(
+        "region", "biome", "obs_date", F.date_add("obs_date", 1).alias("target_date"), F.lit(fitted.name).alias("model"),
+        F.col("prediction").alias("predicted"), "score")
+
+
+def issue_next_day_forecasts(spark: SparkSession, base: str, out: str | None = None, names: list[str] | None = None) -> DataFrame:
+    """Save the comparison's winner, load it again and forecast the coming day of every series.
+
+    The model and the table ``forecasts`` are published in ``out``, by default a new folder;
+    a rerun replaces them. ``names`` limits the families compared.
+    """
+    cmp = compare(prepared(spark, base), names)
+    run = TableStore(spark, out or f"{checkpoint_dir(spark).rstrip('/')}/forecasts-{uuid.uuid4().hex}").new_run()
+    save_classifier(spark, cmp.fitted[cmp.winner], cmp.prepared.prep, run.folder("winner"))
+    forecasts = run.write("forecasts", score_newest_rows(newest_rows(spark, base), run.folder("winner")))
+    run.publish()
+    return forecasts
+
+
+# --- backtest -----------------------------------------------------------------------
+
+def backtest_rows(features: DataFrame) -> DataFrame:
+    """Labelled-to-be rows with ``next_date``, the day of their series' next observation, when their label becomes known."""
+    dated = features.withColumn("next_date", F.lead("obs_date").over(pn.series_window()))
+    return dated.where(F.col("hotspots_next").isNotNull() & F.col("region").isNotNull())
+
+
+def split_by_month(rows: DataFrame, month: date) -> DataFrame:
+    """Rows whose label was known before ``month`` as 'train', rows of the month as 'test', labelled by the training rows' thresholds.
+
+    Biomes without training rows have no threshold and are left out.
+    """
+    known, inside = F.col("next_date") < F.lit(month), F.trunc("obs_date", "month") == F.lit(month)
+    thresholds = rows.where(known).groupBy("biome").agg(F.percentile("hotspots_next", F.lit(pn.RISK_QUANTILE)).alias("risk_threshold"))
+    return (rows.where(known | inside).join(thresholds, "biome")
+            .withColumn("split", F.when(known, "train").otherwise("test"))
+            .withColumn(fx.LABEL, (F.col("hotspots_next") >= F.col("risk_threshold")).cast("int")))
+
+
+def backtest(rows: DataFrame, name: str) -> DataFrame:
+    """Fit family ``name`` anew for each month on what was known before it, and measure its forecasts of that month.
+
+    Months without test rows, or whose training rows all have one label, are left out.
+    """
+    spark, scores = rows.sparkSession, []
+    rows = staged(rows, "backtest-rows")
+    months = [r[0] for r in rows.select(F.trunc("obs_date", "month")).distinct().collect()]
+    for month in sorted(months):
+        split = staged(split_by_month(rows, month), "backtest-split")
+        classes = split.where("split = 'train'").agg(F.count_distinct(fx.LABEL)).first()[0]
+        if classes < 2 or split.where("split = 'test'").isEmpty():
+            continue
+        p = encode_split(split)
+        _, scored = fit_and_score(p, name)
+        train_rows = sum(n for n, _ in p.weights.values())
+        scores.append(staged(scored.select(
+            F.lit(month).alias("month"), F.lit(name).alias("model"), F.lit(train_rows).cast("long").alias("train_rows"), "label",
+            F.col("prediction").alias("predicted"), "score"), "backtest-scores"))
+    if not scores:
+        return spark.createDataFrame([], BACKTEST)
+    metrics = ev.classification_metrics(reduce(DataFrame.unionByName, scores), ["month", "model", "train_rows"])
+    return metrics.select("month", "model", "train_rows", F.col("rows").alias("test_rows"), (F.col("tp") + F.col("fn")).alias("positives"),
+                          "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
+def monthly_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The comparison's winning family, tested as it would be used: trained on the past, judged on the next month."""
+    name = compare(prepared(spark, base)).winner
+    features = pn.panel_features(tables.clean_hotspot_rows(spark, base), tables.primary_weather(spark, base), "series")
+    return backtest(backtest_rows(features), name)
+
+
 # --- feature importance -----------------------------------------------------------
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:

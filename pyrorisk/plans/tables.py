@@ -21,8 +21,8 @@ from pyrorisk.operators import profile as pf
 from pyrorisk.operators import weather as wx
 from pyrorisk.session import checkpoint_dir
 from pyrorisk.functions.parse import utc_date
-from pyrorisk.sources.files import write_table
-from pyrorisk.sources.tables import read_table
+from pyrorisk.sources.store import Run, TableStore
+from pyrorisk.sources.tables import HOTSPOT_REQUIRED, read_table, require_columns
 from pyrorisk.streaming import jobs as stream_jobs
 
 
@@ -93,7 +93,7 @@ def upsert_weather_table(spark: SparkSession, base: str, cutoff: str = UPSERT_CU
     fresh folder under the session's checkpoint folder.
     """
     payloads = _payloads(spark, base)
-    out = f"{checkpoint_dir(spark).rstrip('/')}/weather-store-{uuid.uuid4().hex}"
+    out = _new_folder(spark, "weather-store")
     before = F.col("fetched_at") < F.to_timestamp(F.lit(cutoff))
     stream_jobs.merge_weather_fetches(payloads.where(before), out, 0)
     stream_jobs.merge_weather_fetches(payloads.where(~before), out, 1)
@@ -159,26 +159,77 @@ def _panel_with_load_time(spark: SparkSession, base: str) -> DataFrame:
     return pn.build_risk_panel(_hotspots(spark, base), _payloads(spark, base), _sites(spark, base), "biome", ("loaded_at",))
 
 
-# --- jobs that write their tables to a new folder ---------------------------------
+# --- jobs that write their tables; a rerun replaces them --------------------------
 
 def write_risk_panel(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the sorted panel and the hotspot rows that cleaning dropped or repaired; return the class shares."""
-    write_table(hs.quarantine_hotspot_rows(_hotspots(spark, base)), f"{out}/hotspot_quarantine")
-    write_table(_panel_with_load_time(spark, base).orderBy(*pn.panel_sort_order()).drop("loaded_at"), f"{out}/risk_panel")
-    return pf.class_distribution(spark.read.parquet(f"{out}/risk_panel"))
+    run = TableStore(spark, out).new_run()
+    run.write("hotspot_quarantine", quarantine_hotspot_rows(spark, base))
+    shares = pf.class_distribution(_write_panel(run, _panel_with_load_time(spark, base), "risk_panel"))
+    run.publish()
+    return shares
+
+
+def _write_panel(run: Run, panel: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+    return run.write(name, panel.orderBy(*pn.panel_sort_order()).drop("loaded_at"), file_format=file_format)
 
 
 def write_weather_table(spark: SparkSession, base: str, out: str) -> None:
     """Write the weather table and the payloads that validation rejected."""
-    write_table(wx.rejected_payloads(_payloads(spark, base)), f"{out}/weather_quarantine")
-    write_table(build_weather_table(spark, base), f"{out}/weather")
+    run = TableStore(spark, out).new_run()
+    run.write("weather_quarantine", wx.rejected_payloads(_payloads(spark, base)))
+    run.write("weather", build_weather_table(spark, base))
+    run.publish()
 
 
 def write_detection_tables(spark: SparkSession, base: str, out: str) -> None:
     """Write the deduplicated detections and their daily counts, both partitioned by UTC month."""
+    run = TableStore(spark, out).new_run()
+    _write_detections(run, spark, base)
+    run.publish()
+
+
+def _write_detections(run: Run, spark: SparkSession, base: str) -> None:
     for name, table, day in (("detections", dedupe_detections(spark, base), utc_date("detected_at")),
                              ("daily_counts", daily_detection_counts(spark, base), F.col("obs_date"))):
-        write_table(table.withColumn("month", F.date_format(day, "yyyy-MM")), f"{out}/{name}", partition_by=["month"])
+        run.write(name, table.withColumn("month", F.date_format(day, "yyyy-MM")), partition_by=("month",))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def refresh_risk_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The daily batch: build all tables from the raw landings, publish them together, return their manifest.
+
+    Readers of ``out`` (a new folder by default) see the tables of the last complete run
+    until all of this one are written.
+    """
+    # Missing input columns stop the batch before it writes anything.
+    for table, columns in ((_hotspots(spark, base), HOTSPOT_REQUIRED), (_detections(spark, base), det.DETECTION_COLUMNS),
+                           (_payloads(spark, base), wx.PAYLOAD_COLUMNS), (_sites(spark, base), wx.SITE_COLUMNS)):
+        require_columns(table, columns, "the landed data")
+    run = TableStore(spark, out or _new_folder(spark, "risk-tables")).new_run()
+    run.write("weather", build_weather_table(spark, base))
+    run.write("rejected_payloads", wx.rejected_payloads(_payloads(spark, base)))
+    run.write("hotspot_quarantine", quarantine_hotspot_rows(spark, base))
+    _write_detections(run, spark, base)
+    panel = _write_panel(run, _panel_with_load_time(spark, base), "panel")
+    run.write("class_shares", pf.class_distribution(panel))
+    return run.publish()
+
+
+def panel_from_csv_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the hotspot rows and the primary sites' weather as CSV, then run the panel job from CSV to CSV.
+
+    The panel is returned as read back from its file. All files lie in ``out``, by default a new folder.
+    """
+    run = TableStore(spark, out or _new_folder(spark, "csv-panel")).new_run()
+    run.write("hotspots", _hotspots(spark, base), file_format="csv")
+    run.write("weather", primary_weather(spark, base).drop("site_id"), file_format="csv")
+    panel = _write_panel(run, pn.panel_from_csv(spark, run.folder("hotspots"), run.folder("weather")), "panel", "csv")
+    run.publish()
+    return panel
 
 
 # --- detections -------------------------------------------------------------------
@@ -339,9 +390,11 @@ def profile_panel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_panel_profile(spark: SparkSession, base: str, out: str) -> None:
-    """Write each exploratory table to ``<out>/<profile>`` as Parquet, from one persisted panel."""
+    """Publish each exploratory table in ``out``, from one persisted panel."""
     panel = build_risk_panel(spark, base)
     checkpoint_dir(spark)
     persisted = panel.checkpoint(eager=True)
+    run = TableStore(spark, out).new_run()
     for name, df in pf.profile_tables(persisted, _hotspots(spark, base)).items():
-        df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+        run.write(name, df)
+    run.publish()

@@ -1,6 +1,7 @@
 """Readers and writers for the landed tables and the job outputs."""
 
-from pyrorisk.sources.files import read_csv_text, write_csv, write_json_report, write_table
+from pyrorisk.sources.files import read_csv_text, write_csv, write_table
+from pyrorisk.sources.store import Run, TableStore
 from pyrorisk.sources.tables import read_table, require_columns
 
-__all__ = ["read_csv_text", "read_table", "require_columns", "write_csv", "write_json_report", "write_table"]
+__all__ = ["Run", "TableStore", "read_csv_text", "read_table", "require_columns", "write_csv", "write_table"]

@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 
-from pyrorisk.functions.parse import iso_date_prefix
+from pyrorisk.functions.parse import decimal_or_null, iso_date_prefix
 from pyrorisk.operators import detections, features, profile, weather
 
 
 def test_only_a_time_of_day_may_follow_a_date(spark):
-    texts = ["2025-01-01", "2025-01-01 06:30:00", "2025-01-01 foo", "2025-02-30"]
+    texts = ["2025-01-01", "2025-01-01 06:30:00", "2025-01-01 foo", "2025-02-30", "2025-01-01 24:00", "2025-01-01 9:60", "2025-01-01\n"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_date_prefix("t")).collect()
-    assert [r[0] for r in found] == [date(2025, 1, 1), date(2025, 1, 1), None, None]
+    assert [r[0] for r in found] == [date(2025, 1, 1), date(2025, 1, 1), *[None] * 5]
+
+
+def test_a_line_break_ends_no_number(spark):
+    found = spark.createDataFrame([("5",), ("5\n",), ("5 ",), (".5",)], "t string").select(decimal_or_null("t")).collect()
+    assert [r[0] for r in found] == [5.0, None, None, 0.5]
 
 
 def test_correlation_is_null_without_variation(spark):
@@ -39,11 +44,12 @@ def test_payload_validation_is_strict_about_json_only(spark):
     good = json.dumps({"properties": {"parameter": series}})
     # Bodies altered for the test.
     bodies = [good, json.dumps({"properties": {"parameter": series | {"X": 5}}}), good + " trailing", good.replace('"', "'"),
-              good.replace("1.5", "NaN"), "{}", None, good[:40]]
+              good.replace("1.5", "NaN"), "{}", None, good[:40], good + "],[1", good + ',"more":1', good + "}", f" {good}\n"]
     rows = [(i, 1, datetime(2025, 1, 1), 200, body) for i, body in enumerate(bodies)]
     table = spark.createDataFrame(rows, "payload_id bigint, site_id bigint, fetched_at timestamp, http_status int, body string")
     found = weather.validate_weather_payloads(table).orderBy("payload_id").collect()
-    assert [r.status for r in found] == ["valid", "valid", "not_json", "not_json", "not_json", "no_parameters", "not_json", "not_json"]
+    assert [r.status for r in found] == ["valid", "valid", "not_json", "not_json", "not_json", "no_parameters", "not_json", "not_json",
+                                          "not_json", "not_json", "not_json", "valid"]
 
 
 def test_active_municipalities_come_with_exact_counts(spark):

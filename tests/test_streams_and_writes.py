@@ -6,11 +6,16 @@ import json
 import os
 from datetime import date, datetime
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from pyrorisk.operators import weather
+from pyrorisk.operators import panel, weather
 from pyrorisk.plans import tables
+from pyrorisk.sources import TableStore
+from pyrorisk.sources.tables import MissingColumnsError
 from pyrorisk.streaming import jobs
+from tests.conftest import normalised
 
 DETECTION = "detection_id bigint, detected_at timestamp, received_at timestamp, region string, biome string"
 
@@ -43,15 +48,56 @@ def test_a_newer_fetch_without_days_replaces_the_older_one(spark, tmp_path):
     assert left == [1, 0]
 
 
-def test_written_tables_read_back(spark, data_root, tmp_path):
+def test_written_tables_are_replaced_by_a_rerun(spark, data_root, tmp_path):
     base, out = os.path.join(data_root, "sf0.001"), f"file://{tmp_path}/out"
-    shares = tables.write_risk_panel(spark, base, out)
-    panel = spark.read.parquet(f"{out}/risk_panel")
-    assert shares.agg(F.sum("rows")).first()[0] == panel.count() == tables.build_risk_panel(spark, base).count()
-    order = [(r.region is None, r.region or "", r.biome, r.obs_date, r.hotspots) for r in panel.collect()]
+    for _ in range(2):
+        shares = tables.write_risk_panel(spark, base, out)
+        written = TableStore(spark, out).read("risk_panel")
+        assert shares.agg(F.sum("rows")).first()[0] == written.count() == tables.build_risk_panel(spark, base).count()
+    order = [(r.region is None, r.region or "", r.biome, r.obs_date, r.hotspots) for r in written.collect()]
     assert order == sorted(order)
-    tables.write_weather_table(spark, base, out)
-    assert spark.read.parquet(f"{out}/weather").count() == tables.build_weather_table(spark, base).count()
-    tables.write_detection_tables(spark, base, out)
-    counts = spark.read.parquet(f"{out}/daily_counts")
-    assert counts.agg(F.sum("hotspots")).first()[0] == spark.read.parquet(f"{out}/detections").count()
+
+
+def test_daily_batch_replaces_all_tables_or_none(spark, data_root, tmp_path, monkeypatch):
+    base, out = os.path.join(data_root, "sf0.001"), f"file://{tmp_path}/out"
+    first = sorted(map(tuple, tables.refresh_risk_tables(spark, base, out).collect()))
+    store = TableStore(spark, out)
+    counts = store.read("daily_counts")
+    assert counts.agg(F.sum("hotspots")).first()[0] == store.read("detections").count()
+    expected = {"weather": tables.build_weather_table, "panel": tables.build_risk_panel, "class_shares": tables.class_distribution,
+                "hotspot_quarantine": tables.quarantine_hotspot_rows}
+    for name, job in expected.items():
+        assert normalised(store.read(name).collect()) == normalised(job(spark, base).collect()), name
+    assert {r[0]: r[1] for r in first}["detections"] == counts.agg(F.sum("hotspots")).first()[0]
+
+    # A run that stops at its last table leaves the earlier run's tables in place.
+    with monkeypatch.context() as patch:
+        patch.setattr(tables.pf, "class_distribution", lambda panel: panel.select("no such column"))
+        with pytest.raises(AnalysisException):
+            tables.refresh_risk_tables(spark, base, out)
+    before = store.manifest().first().run_id
+    assert store.read("panel").count() == {r[0]: r[1] for r in first}["panel"]
+    assert sorted(map(tuple, tables.refresh_risk_tables(spark, base, out).collect())) == first
+    assert store.manifest().first().run_id != before and store.manifest().count() == 7
+    with pytest.raises(KeyError):
+        store.read("unknown")
+
+
+def test_values_survive_csv(spark, tmp_path):
+    texts = [" lead", "a,b", 'say "hi"', "back\\slash\\", '\\"', "line\nbreak\r\n", "NA", "nan", "n/d", "\u00a0é\t", '"', "#", None, ""]
+    rows = [(t, datetime(2025, 1, 1, 3, 4, 5, 123456), 0.1 + 0.2, 1e-300) for t in texts]
+    table = spark.createDataFrame(rows, "text string, at timestamp, a double, b double")
+    run = TableStore(spark, f"file://{tmp_path}/out").new_run()
+    back = run.write("t", table, file_format="csv")
+    assert normalised(back.collect()) == normalised([(t or None, *rest) for t, *rest in rows])
+
+
+def test_panel_from_csv_equals_the_panel(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    found = tables.panel_from_csv_files(spark, base, f"file://{tmp_path}/out")
+    assert normalised(found.collect()) == normalised(tables.build_risk_panel(spark, base).collect())
+    with pytest.raises(AnalysisException, match="no-such-file"):
+        panel.panel_from_csv(spark, f"file://{tmp_path}/no-such-file", f"file://{tmp_path}/out")
+    spark.createDataFrame([("x",)], "region string").write.option("header", True).csv(f"file://{tmp_path}/narrow")
+    with pytest.raises(MissingColumnsError, match="obs_date, year, month, biome, hotspots"):
+        panel.panel_from_csv(spark, f"file://{tmp_path}/narrow", f"file://{tmp_path}/narrow")
