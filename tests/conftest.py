@@ -88,13 +88,17 @@ def _same(a, b) -> bool:
     return a == b
 
 
+def assert_equal_rows(found, expected) -> None:
+    """Both hold the same multiset of rows, floats compared with a tolerance."""
+    got, want = normalised(found), normalised(expected)
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    diffs = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
+
+
 def assert_same_rows(spark_df, con, sql: str) -> None:
     """Spark result and DuckDB result hold the same multiset of rows (floats compared with a tolerance)."""
     expected_rel = con.sql(sql)
     expected_cols = list(expected_rel.columns)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in expected_cols], (spark_df.columns, expected_cols)
-    got = normalised([tuple(r) for r in spark_df.collect()])
-    want = normalised(expected_rel.fetchall())
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    diffs = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
-    assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
+    assert_equal_rows(spark_df.collect(), expected_rel.fetchall())

@@ -15,7 +15,7 @@ from pyrorisk.plans import tables
 from pyrorisk.sources import TableStore
 from pyrorisk.sources.tables import MissingColumnsError
 from pyrorisk.streaming import jobs
-from tests.conftest import normalised
+from tests.conftest import assert_equal_rows, normalised
 
 DETECTION = "detection_id bigint, detected_at timestamp, received_at timestamp, region string, biome string"
 
@@ -67,7 +67,7 @@ def test_daily_batch_replaces_all_tables_or_none(spark, data_root, tmp_path, mon
     expected = {"weather": tables.build_weather_table, "panel": tables.build_risk_panel, "class_shares": tables.class_distribution,
                 "hotspot_quarantine": tables.quarantine_hotspot_rows}
     for name, job in expected.items():
-        assert normalised(store.read(name).collect()) == normalised(job(spark, base).collect()), name
+        assert_equal_rows(store.read(name).collect(), job(spark, base).collect())
     assert {r[0]: r[1] for r in first}["detections"] == counts.agg(F.sum("hotspots")).first()[0]
 
     # A run that stops at its last table leaves the earlier run's tables in place.
@@ -95,7 +95,7 @@ def test_values_survive_csv(spark, tmp_path):
 def test_panel_from_csv_equals_the_panel(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     found = tables.panel_from_csv_files(spark, base, f"file://{tmp_path}/out")
-    assert normalised(found.collect()) == normalised(tables.build_risk_panel(spark, base).collect())
+    assert_equal_rows(found.collect(), tables.build_risk_panel(spark, base).collect())
     with pytest.raises(AnalysisException, match="no-such-file"):
         panel.panel_from_csv(spark, f"file://{tmp_path}/no-such-file", f"file://{tmp_path}/out")
     spark.createDataFrame([("x",)], "region string").write.option("header", True).csv(f"file://{tmp_path}/narrow")
