@@ -110,11 +110,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers whose products
     stay below 2**53. Ties go to the smaller vec_id. A query is compared with vectors of
     its own length, not with rows of its own id; rows without id or vector take no part.
-    Rows that repeat an id are one candidate, by their greatest score.
+    Of rows that repeat an id, the one with the greatest vector counts.
     """
     spark = vectors.sparkSession
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    usable = [t.select("vec_id", "vector").filter("vec_id is not null and vector is not null") for t in (vectors, queries)]
+    usable = [t.filter("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+              for t in (vectors, queries)]
     shards = _pack(usable[0], SHARD_ROWS).withColumn("slot", F.pmod(F.monotonically_increasing_id(), F.lit(slots)).cast("int"))
     blocks = (_pack(usable[1], BLOCK_QUERIES).select("dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                                                       F.monotonically_increasing_id().alias("block"))

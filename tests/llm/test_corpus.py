@@ -240,6 +240,8 @@ def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (700, 6))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None)], "vec_id bigint, vector array<bigint>")
+    # Repeated rows are one candidate and one query.
+    table = table.union(table.filter("vec_id < 60")).union(table.filter("vec_id = 50"))
     found = vector_search.top_inner_products(table, table.filter("vec_id % 50 = 0"), 5).collect()
     expected = []
     for q in range(0, 700, 50):
