@@ -155,7 +155,7 @@ class ClusterProbeKnn:
         self.subs = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("count") / train_block)).cast("int").alias("nsub"))
         self.train = (assigned.select(vector_to_array("features").alias("f"), F.col("label").cast("int").alias("label"),
                                       "region", "biome", "obs_date", "cluster")
-                      .join(F.broadcast(self.subs), "cluster")
+                      .join(self.subs, "cluster")
                       .withColumn("sub", F.pmod(F.xxhash64("region", "biome", "obs_date", "f"), F.col("nsub")))
                       .drop("nsub"))
 
@@ -165,7 +165,8 @@ class ClusterProbeKnn:
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def nearest(f: pd.Series) -> pd.Series:
             x = np.vstack(f.to_numpy())
-            d = ((x[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
+            # The squared distance without the row's own square, which is the same for all centroids.
+            d = (centroids ** 2).sum(axis=1) - 2 * x @ centroids.T
             idx = np.argsort(d, axis=1, kind="stable")[:, :probes]
             return pd.Series(list(idx.astype(np.int32)))
 
@@ -174,7 +175,7 @@ class ClusterProbeKnn:
     def score(self, df: DataFrame) -> DataFrame:
         q = (df.select("row_id", vector_to_array("features").alias("f"))
              .withColumn("cluster", F.explode(self._probe_udf()("f")))
-             .join(F.broadcast(self.subs), "cluster")
+             .join(self.subs, "cluster")
              .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("nsub") - 1)))
              .drop("nsub"))
         cands = q.groupBy("cluster", "sub").cogroup(self.train.groupBy("cluster", "sub")).applyInPandas(
