@@ -44,6 +44,8 @@ DRY_LIMIT_MM = 1.0
 RISK_QUANTILE = 0.75
 SCOPES = ("biome", "series")
 SERIES = ("region", "biome")
+# What with_previous_series adds.
+CARRIED = ("_n", "_earlier", "_dry_before")
 # Rows that the weather history looks back on, and their values in it.
 HISTORY_ROWS = 7
 HISTORY_VALUES = ("precip_mm", "humidity_pct", "temp_c")
@@ -54,6 +56,11 @@ def series_window() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("obs_date", "hotspots", "loaded_at")
 
 
+def numbered_window() -> WindowSpec:
+    """Rows of one series by ``_n``, so that rows with equal keys keep one order in every step."""
+    return Window.partitionBy(*SERIES).orderBy("_n")
+
+
 def _is_wet(limit: float) -> Column:
     return F.coalesce(F.col("precip_mm"), F.lit(0.0)) >= F.lit(limit)
 
@@ -159,12 +166,15 @@ def weather_history_features(df: DataFrame, scope: str = "biome", w: WindowSpec
     ``w`` replaces the window of a series.
     """
     _check_scope(scope)
+    carried = "_earlier" in df.columns
+    if scope == "biome":
+        df = df if carried else with_previous_series(df)
+        w = numbered_window()
     before = _trailing(w or series_window(), HISTORY_ROWS)
     found = {"precip_sum7": F.sum("precip_mm").over(before), "humidity_mean7": F.avg("humidity_pct").over(before),
              "temp_mean7": F.avg("temp_c").over(before)}
     if scope == "biome":
         # Only a series' first rows look back beyond it; all others keep their window's value.
-        df = df if "_earlier" in df.columns else with_previous_series(df)
         own = F.collect_list(F.when(F.col("_n") <= HISTORY_ROWS, F.struct("_n", *HISTORY_VALUES))).over(before)
         df = df.withColumns({**found, "_own": own}).withColumn(
             "_seen", F.when(F.col("_n") <= HISTORY_ROWS, F.concat(_last(F.col("_earlier"), HISTORY_ROWS + 1 - F.col("_n")), "_own")))
@@ -173,7 +183,7 @@ def weather_history_features(df: DataFrame, scope: str = "biome", w: WindowSpec
             ("precip_sum7", "precip_mm", False), ("humidity_mean7", "humidity_pct", True), ("temp_mean7", "temp_c", True))}
     own_value = {"precip_sum7": F.lit(0.0), "humidity_mean7": F.col("humidity_pct"), "temp_mean7": F.col("temp_c")}
     return df.withColumns({name: F.coalesce(value, own_value[name]) for name, value in found.items()}).drop(
-        "_n", "_earlier", "_dry_before", "_own", "_seen")
+        "_own", "_seen", *([] if carried else CARRIED))
 
 
 def _summed(value: str, mean: bool) -> Column:
@@ -192,17 +202,16 @@ def dry_streaks(df: DataFrame, scope: str = "biome", limit: float = DRY_LIMIT_MM
     window of a series.
     """
     _check_scope(scope)
-    w = w or series_window()
+    carried = "_earlier" in df.columns
     if scope == "biome":
-        numbered = df if "_dry_before" in df.columns else with_previous_series(df, limit)
+        numbered, w = df if carried else with_previous_series(df, limit), numbered_window()
     else:
         # row_number cannot be nested inside another window aggregate, so number rows first.
+        w = w or series_window()
         numbered = df.withColumns({"_n": F.row_number().over(w), "_dry_before": F.lit(0)})
     last_wet = F.max(F.when(_is_wet(limit), F.col("_n"))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     streak = F.col("_n") - F.coalesce(last_wet, -F.col("_dry_before"))
-    kept = ("_n", "_earlier", "_dry_before") if "_earlier" in df.columns else ()
-    return numbered.withColumn("dry_streak", streak.cast("bigint")).drop(
-        *[c for c in ("_n", "_earlier", "_dry_before") if c not in kept])
+    return numbered.withColumn("dry_streak", streak.cast("bigint")).drop(*([] if carried else CARRIED))
 
 
 def next_observation(df: DataFrame, w: WindowSpec | None = None) -> DataFrame:
@@ -290,10 +299,10 @@ def panel_features(clean: DataFrame, weather: DataFrame, scope: str = "biome") -
     """
     imputed = impute_weather_gaps(join_weather_to_hotspots(clean, weather))
     if scope == "biome":
-        featured = hotspot_history_features(weather_history_features(dry_streaks(with_previous_series(imputed)), "biome"))
-    else:
-        featured = dry_streaks(weather_history_features(hotspot_history_features(imputed), "series"), "series")
-    return next_observation(featured)
+        w = numbered_window()
+        with_weather = weather_history_features(dry_streaks(with_previous_series(imputed)))
+        return next_observation(hotspot_history_features(with_weather, w), w).drop(*CARRIED)
+    return next_observation(dry_streaks(weather_history_features(hotspot_history_features(imputed), "series"), "series"))
 
 
 def panel_from_clean(clean: DataFrame, weather: DataFrame, scope: str = "biome", quantile: float = RISK_QUANTILE,
