@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyrorisk.functions.parse import hours_between, utc_date
 from pyrorisk.functions.text import strip_unicode_space
 from pyrorisk.operators.hotspots import CLEAN_HOTSPOT_ROWS_SQL, MISSING_BIOME
+from pyrorisk.operators.ordered_values import in_blocks, quantiles
 from pyrorisk.sources.tables import require_columns
 
 DETECTION_COLUMNS = [
@@ -114,30 +115,23 @@ def monthly_detection_totals(counts: DataFrame, period_start: str = "2025-01-01"
 
 
 def detection_latency_profile(deduped: DataFrame) -> DataFrame:
-    """Per satellite: delivery latency in hours (min, mean, median, max) and the share a day or more late."""
-    latency = deduped.select("satellite", hours_between("received_at", "detected_at").alias("hours"))
-    return latency.groupBy("satellite").agg(
-        F.count(F.lit(1)).alias("detections"),
-        F.min("hours").alias("min_hours"),
-        F.avg("hours").alias("mean_hours"),
-        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
-        F.max("hours").alias("max_hours"),
-        F.count_if(F.col("hours") >= F.lit(LATE_HOURS)).alias("late_detections"),
-    ).withColumn("late_share", F.col("late_detections") / F.col("detections")).select(
-        "satellite", "detections", "min_hours", "mean_hours", "median_hours", "max_hours", "late_detections", "late_share")
+    """Per satellite: delivery latency in hours (min, mean, exact median, max) and the share a day or more late.
 
-
-def approx_detection_latency_profile(deduped: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """As :func:`detection_latency_profile` with a sketch median, for satellites with very many rows."""
+    Latencies are counted by value and ranked in blocks, so no task holds those of a whole satellite.
+    """
     latency = deduped.select("satellite", hours_between("received_at", "detected_at").alias("hours"))
-    return latency.groupBy("satellite").agg(
-        F.count(F.lit(1)).alias("detections"),
+    blocks = in_blocks(latency.groupBy("satellite", "hours").agg(F.count(F.lit(1)).alias("n")), ["satellite"], "hours")
+    late = F.when(F.col("hours") >= F.lit(LATE_HOURS), F.col("n")).otherwise(0)
+    profile = blocks.groupBy("satellite").agg(
+        F.sum("n").alias("detections"),
         F.min("hours").alias("min_hours"),
-        F.avg("hours").alias("mean_hours"),
-        F.percentile_approx("hours", F.lit(0.5), F.lit(accuracy)).alias("median_hours"),
+        (F.sum(F.col("n") * F.col("hours")) / F.sum("n")).alias("mean_hours"),
         F.max("hours").alias("max_hours"),
-        F.count_if(F.col("hours") >= F.lit(LATE_HOURS)).alias("late_detections"),
-    ).withColumn("late_share", F.col("late_detections") / F.col("detections"))
+        F.sum(late).alias("late_detections"),
+    )
+    return profile.join(quantiles(blocks, ["satellite"], {"median_hours": 0.5}, "hours"), "satellite").select(
+        "satellite", "detections", "min_hours", "mean_hours", "median_hours", "max_hours", "late_detections",
+        (F.col("late_detections") / F.col("detections")).alias("late_share"))
 
 
 def detections_by_satellite_day(deduped: DataFrame) -> DataFrame:

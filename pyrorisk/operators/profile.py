@@ -7,10 +7,16 @@ afterwards, so no profile scans the panel once per column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyrorisk.operators.components import staged
 from pyrorisk.operators.features import seeded_hash
+from pyrorisk.operators.ordered_values import in_blocks, quantiles
 from pyrorisk.functions.text import display_label
 
 NON_NUMERIC = ["obs_date", "region", "biome", "site"]
@@ -81,25 +87,40 @@ def numeric_columns(panel: DataFrame) -> list[str]:
     return [c for c in panel.columns if c not in NON_NUMERIC]
 
 
-def describe_numeric(panel: DataFrame, cols: list[str] | None = None, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of each numeric column, in one aggregate.
+def describe_numeric(panel: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum, exact quartiles and maximum of each numeric column.
 
-    Quartiles are exact with linear interpolation; ``approx=True`` uses a quantile
-    sketch instead, for continuous columns of very large panels.
+    All are taken from the distinct values of each column with their numbers of rows, cut
+    into blocks, so no task holds a whole column. A column without values has count 0.
     """
     cols = cols or numeric_columns(panel)
+    long = panel.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column_name", "value").filter("value is not null")
+    by = ["column_name"]
+    blocks = in_blocks(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), by, "value")
+    basics = blocks.groupBy(*by).agg(F.sum("n").alias("count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
+                                     F.min("value").alias("min"), F.max("value").alias("max"))
+    squares = F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2))
+    spread = blocks.join(basics, by).groupBy(*by).agg(F.when(F.sum("n") > 1, F.sqrt(squares / (F.sum("n") - 1))).alias("std"))
+    quartiles = quantiles(blocks, by, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    names = panel.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return names.join(basics, by, "left").join(spread, by, "left").join(quartiles, by, "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def approx_describe_numeric(panel: DataFrame, cols: list[str] | None = None, accuracy: int = 10_000) -> DataFrame:
+    """As :func:`describe_numeric` in a single aggregate, with quartiles from a sketch of bounded size."""
+    cols = cols or numeric_columns(panel)
     quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs: list[Column] = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, quartiles, F.lit(accuracy)) if approx else F.percentile(x, quartiles)
         aggs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.count(x).alias("count"),
             F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"),
-            q.alias("q"),
+            F.percentile_approx(x, quartiles, F.lit(accuracy)).alias("q"),
             F.max(x).alias("max"),
         ).alias(f"_{i}"))
     wide = panel.agg(*aggs)
@@ -150,19 +171,42 @@ def pair_correlation(panel: DataFrame, x: str = "dry_streak", y: str = "hotspots
 
 
 def correlation_matrix(panel: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson matrix: the upper triangle in one aggregate, mirrored to all pairs."""
+    """Pearson correlation of every two columns over the rows where both are present; null for fewer than 2 or a constant side.
+
+    Each batch of rows adds up the sums of all pairs by matrix products, so a task
+    returns one row per pair. Columns are first moved to their minimum, which keeps the
+    sums small.
+    """
     cols = cols or CORRELATION_COLUMNS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    found = [_pearson(F.col(a), F.col(b))[1] for a, b in pairs]
-    aggs = [(F.when(r.isNotNull(), F.lit(1.0)) if a == b else r).alias(f"_{k}") for k, (r, (a, b)) in enumerate(zip(found, pairs))]
-    wide = panel.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"_{k}").alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"_{k}").alias("r")))
-    long = wide.select(F.inline(F.array(*entries)))
-    return long.select("x", "y", "r", display_label("x").alias("x_label"), display_label("y").alias("y_label"))
+    values = staged(panel.select(*[F.col(c).cast("double").alias(c) for c in cols]), "correlated")
+    least = values.agg(*[F.min(c).alias(c) for c in cols]).first()
+    moved = values.select(*[(F.col(c) - F.lit(least[c])).alias(c) for c in cols])
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch.to_numpy(np.float64)
+            there = ~np.isnan(x)
+            filled, both = np.where(there, x, 0.0), there.astype(np.float64)
+            low, high = ([reach(np.where(there[:, [i]] & there, x[:, [i]], none), axis=0, initial=none) for i in range(len(cols))]
+                         for reach, none in ((np.min, np.inf), (np.max, -np.inf)))
+            yield pd.DataFrame({
+                "x": np.repeat(cols, len(cols)), "y": np.tile(cols, len(cols)), "n": (both.T @ both).ravel(), "sx": (filled.T @ both).ravel(),
+                "sy": (both.T @ filled).ravel(), "sxx": ((filled**2).T @ both).ravel(), "syy": (both.T @ filled**2).ravel(),
+                "sxy": (filled.T @ filled).ravel(), "low": np.concatenate(low),
+                "high": np.concatenate(high)})
+
+    sums = ("n", "sx", "sy", "sxx", "syy", "sxy")
+    schema = "x string, y string, " + ", ".join(f"{c} double" for c in (*sums, "low", "high"))
+    pairs = moved.mapInPandas(summed, schema).groupBy("x", "y").agg(
+        *[F.sum(c).alias(c) for c in sums], (F.max("high") > F.min("low")).alias("varies"))
+    n, sx, sy, sxx, syy, sxy = (F.col(c) for c in sums)
+    r = (n * sxy - sx * sy) / F.sqrt((n * sxx - sx * sx) * (n * syy - sy * sy))
+    # The pair (y, x) tells whether y varies over the same rows.
+    mirrored = pairs.select(F.col("x").alias("y"), F.col("y").alias("x"), F.col("varies").alias("other_varies"))
+    every = panel.sparkSession.range(1).select(F.inline(F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in cols for y in cols])))
+    found = pairs.join(mirrored, ["x", "y"]).select("x", "y", F.when(
+        F.col("varies") & F.col("other_varies"), F.when(F.col("x") == F.col("y"), 1.0).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))).alias("r"))
+    return every.join(found, ["x", "y"], "left").select("x", "y", "r", display_label("x").alias("x_label"), display_label("y").alias("y_label"))
 
 
 def scatter_sample(panel: DataFrame, n: int = 2000, seed: int = 42, cols: list[str] | None = None) -> DataFrame:
