@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyrorisk.functions.parse import utc_date
-from pyrorisk.functions.sphere import AXES, EARTH_RADIUS_KM, earth_point, squared_distance
+from pyrorisk.functions.sphere import AXES, EARTH_RADIUS_KM, earth_point, grid_cubes, squared_distance
 from pyrorisk.functions.text import OUTER_SPACE_PATTERN, strip_unicode_space
 from pyrorisk.operators import panel as pn
 from pyrorisk.operators.detections import DEDUPE_DETECTIONS_SQL
@@ -21,14 +21,6 @@ COLUMNS = ["municipality_id", "biome", "obs_date", "month", "day_of_year", "hots
            "dry_streak", "hotspots_next", "risk_threshold", "high_risk"]
 
 
-def _cube(side: Column, neighbours: bool) -> Column:
-    """The grid cube of a point as (x, y, z) whole numbers, or all 27 cubes in and around it."""
-    steps = F.sequence(F.lit(-1 if neighbours else 0), F.lit(1 if neighbours else 0))
-    x, y, z = (F.floor(F.col(a) / side) for a in AXES)
-    return F.flatten(F.flatten(F.transform(steps, lambda i: F.transform(steps, lambda j: F.transform(
-        steps, lambda k: F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z")))))))
-
-
 def nearest_sites(places: DataFrame, sites: DataFrame, place: str) -> DataFrame:
     """``place`` and the site_id nearest to it on the globe, ties to the lowest site_id.
 
@@ -39,9 +31,9 @@ def nearest_sites(places: DataFrame, sites: DataFrame, place: str) -> DataFrame:
     sides = F.array(*[F.lit(side) for side in GRID_SIDES])
     placed, sited = (t.filter("lat is not null and lon is not null").select(key, *[c.alias(a) for a, c in earth_point("lat", "lon").items()])
                      for t, key in ((places, place), (sites, "site_id")))
-    in_grids = sited.select("*", F.posexplode(sides).alias("grid", "side")).select("*", F.explode(_cube(F.col("side"), False)).alias("cube"))
+    in_grids = sited.select("*", F.posexplode(sides).alias("grid", "side")).select("*", F.explode(grid_cubes(F.col("side"), False)).alias("cube"))
     around = placed.select("*", F.posexplode(sides).alias("grid", "side")).select(
-        "*", F.explode(_cube(F.col("side"), True)).alias("cube"))
+        "*", F.explode(grid_cubes(F.col("side"), True)).alias("cube"))
     finest = (around.join(in_grids.select("grid", "cube").distinct(), ["grid", "cube"])
               .groupBy(place).agg(F.greatest(F.max("grid") - 1, F.lit(0)).alias("grid")))
     candidates = around.join(finest, [place, "grid"]).select(place, "grid", "cube", *[F.col(a).alias(f"p{a}") for a in AXES])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyrorisk.operators import detections as det
 from pyrorisk.operators import forecasts as fc
 from pyrorisk.operators import hotspots as hs
-from pyrorisk.operators import known_inputs, municipal
+from pyrorisk.operators import known_inputs, municipal, nearby_fires
 from pyrorisk.operators import panel as pn
 from pyrorisk.operators import profile as pf
 from pyrorisk.operators import weather as wx
@@ -36,6 +36,7 @@ def reference_sql() -> dict[str, str]:
         "hot_municipality_ranking": det.HOT_MUNICIPALITY_RANKING_SQL,
         "reconcile_hotspot_sources": det.RECONCILE_HOTSPOT_SOURCES_SQL,
         "municipal_risk_panel": municipal.MUNICIPAL_RISK_PANEL_SQL,
+        "nearby_fire_history": nearby_fires.NEARBY_FIRE_HISTORY_SQL,
         "forecast_inputs_as_known": known_inputs.FORECAST_INPUTS_AS_KNOWN_SQL,
         "alert_cutoff_curve": fc.ALERT_CUTOFF_CURVE_SQL,
         "merge_risk_forecasts": fc.MERGE_RISK_FORECASTS_SQL,

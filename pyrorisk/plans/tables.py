@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrorisk.operators import detections as det
-from pyrorisk.operators import fires, known_inputs, municipal
+from pyrorisk.operators import fire_danger, fires, input_drift, known_inputs, municipal, nearby_fires, recalibration
 from pyrorisk.operators import forecasts as fc
 from pyrorisk.operators import hotspots as hs
 from pyrorisk.operators import panel as pn
@@ -82,6 +82,10 @@ def build_weather_table(spark: SparkSession, base: str) -> DataFrame:
     return wx.build_weather_table(_payloads(spark, base), _sites(spark, base))
 
 
+def daily_fire_danger(spark: SparkSession, base: str) -> DataFrame:
+    return fire_danger.daily_fire_danger(build_weather_table(spark, base))
+
+
 UPSERT_CUTOFF = "2025-07-10 00:00:00"
 
 
@@ -270,6 +274,10 @@ def fire_events(spark: SparkSession, base: str) -> DataFrame:
     return fires.fire_events(dedupe_detections(spark, base))
 
 
+def nearby_fire_history(spark: SparkSession, base: str) -> DataFrame:
+    return nearby_fires.nearby_fire_history(dedupe_detections(spark, base))
+
+
 def municipal_risk_panel(spark: SparkSession, base: str) -> DataFrame:
     return municipal.municipal_risk_panel(dedupe_detections(spark, base), build_weather_table(spark, base))
 
@@ -294,6 +302,10 @@ def forecast_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_outcomes(merge_risk_forecasts(spark, base), build_risk_panel(spark, base))
 
 
+def recalibrate_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    return recalibration.recalibrate_forecasts(merge_risk_forecasts(spark, base), forecast_outcomes(spark, base))
+
+
 def forecast_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_confusion_matrix(forecast_outcomes(spark, base))
 
@@ -354,7 +366,11 @@ def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_describe_numeric(spark: SparkSession, base: str) -> DataFrame:
-    return pf.describe_numeric(build_risk_panel(spark, base), approx=True)
+    return pf.approx_describe_numeric(build_risk_panel(spark, base))
+
+
+def monthly_input_drift(spark: SparkSession, base: str) -> DataFrame:
+    return input_drift.monthly_input_drift(build_risk_panel(spark, base))
 
 
 def monthly_hotspot_totals(spark: SparkSession, base: str) -> DataFrame:

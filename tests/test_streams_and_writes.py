@@ -36,6 +36,27 @@ def test_detections_count_once_at_their_earliest_delivery(spark, tmp_path):
     assert {tuple(r) for r in found.collect()} == {(date(2025, 1, 1), "Norte", "Cerrado", 2), (date(2025, 1, 1), None, "Pampa", 1)}
 
 
+def test_an_alert_is_raised_once_when_the_threshold_is_reached(spark, tmp_path):
+    seen = datetime(2025, 1, 1, 5)
+
+    def at(hour: int, minute: int = 0) -> datetime:
+        return datetime(2025, 1, 2, hour, minute)
+
+    landed = [
+        [(1, seen, at(10), "Norte", "Pampa"), (1, seen, at(10, 10), "Norte", "Pampa"), (2, seen, at(10, 20), " Norte", "Pampa"), (3, seen, at(10), None, "Pampa")],
+        # 2 comes again; 4 is the third of its day and raises the alert, which 5 leaves as it is.
+        [(2, seen, at(10, 50), "Norte", "Pampa"), (4, seen, at(11), "Norte", "Pampa"), (5, seen, at(11, 30), "Norte", "Pampa")],
+        [(6, seen, at(12), "Norte", "Pampa"), (7, seen, at(12), "Norte", "Cerrado"), (8, seen, at(12), "Sul", "Unknown")],
+    ]
+    limits = spark.createDataFrame([("Pampa", 2.5), ("Cerrado", 0.0)], "biome string, risk_threshold double")
+    folder = f"file://{tmp_path}"
+    for rows in landed:
+        spark.createDataFrame(rows, DETECTION).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        stream = spark.readStream.schema(DETECTION).parquet(f"{folder}/landing")
+        found = jobs.fire_alerts_stream(stream, limits, f"{folder}/out", f"{folder}/checkpoint")
+    assert {tuple(r) for r in found.collect()} == {(date(2025, 1, 1), "Norte", "Pampa", 2.5, at(11)), (date(2025, 1, 1), "Norte", "Cerrado", 0.0, at(12))}
+
+
 def test_a_newer_fetch_without_days_replaces_the_older_one(spark, tmp_path):
     bodies = [json.dumps({"properties": {"parameter": {code: days for code in weather.PARAMETERS}}}) for days in ({"20250101": 1.5}, {})]
     sites = spark.createDataFrame([(1, "Pampa", "A", 1.0, 2.0)], "site_id bigint, biome string, site string, lat double, lon double")
