@@ -28,6 +28,7 @@ from pyrorisk.operators import features as fx
 from pyrorisk.operators import neighbors
 from pyrorisk.operators import panel as pn
 from pyrorisk.operators.components import staged
+from pyrorisk.operators.input_effects import with_shuffled_inputs
 from pyrorisk.operators.saved_models import load_classifier, save_classifier
 from pyrorisk.plans import tables
 from pyrorisk.session import checkpoint_dir
@@ -347,6 +348,28 @@ def monthly_backtest(spark: SparkSession, base: str) -> DataFrame:
     return backtest(backtest_rows(features), name)
 
 
+# --- what the winner relies on ------------------------------------------------------
+
+def winner_input_effects(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """How far the winner's recall and ROC AUC on the test rows fall when the values of one input are shuffled.
+
+    The winner is never fitted again. Region and biome are shuffled as a whole, not per
+    encoded slot. ``names`` limits the families compared.
+    """
+    split = split_panel(tables.build_risk_panel(spark, base))
+    cmp = compare(encode_split(split), names)
+    inputs = [*fx.CATEGORICAL, *fx.NUMERIC]
+    test = split.where("split = 'test'").select(*inputs, "obs_date", F.col(fx.LABEL).cast("int").alias("label"))
+    encoded = cmp.prepared.prep.transform(with_shuffled_inputs(test, inputs, fx.SEED))
+    rows = staged(encoded.select("region", "biome", "obs_date", "shuffled", "label", "features", F.monotonically_increasing_id().alias("row_id")),
+                  "shuffled-rows")
+    scored = cmp.fitted[cmp.winner].score(rows).select("row_id", "label", F.col("prediction").alias("predicted"), "score")
+    shuffled = ev.classification_metrics(scored.join(rows.select("row_id", F.col("shuffled").alias("feature")), "row_id"), ["feature"])
+    best = cmp.board.where(F.col("rank") == 1).first()
+    return shuffled.select("feature", F.lit(best["model"]).alias("model"), "recall", (F.lit(best["recall"]) - F.col("recall")).alias("recall_drop"),
+                           "roc_auc", (F.lit(best["roc_auc"]) - F.col("roc_auc")).alias("roc_auc_drop"))
+
+
 # --- feature importance -----------------------------------------------------------
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pyrorisk.operators import classifiers as clf
 from pyrorisk.operators import features as fx
+from pyrorisk.operators.input_effects import with_shuffled_inputs
 from pyrorisk.operators.saved_models import load_classifier, save_classifier
 from pyrorisk.plans import models, tables
 from pyrorisk.sources import TableStore
@@ -51,6 +52,24 @@ def test_a_loaded_model_scores_as_before(spark, ready, rows, tmp_path, name):
     assert scores[0] == scores[1] and len(scores[0]) == 48
 
 
+def test_shuffling_moves_one_input_and_keeps_the_rest(spark):
+    rows = [(i, f"r{i}", float(i), 7.0) for i in range(50)]
+    found = with_shuffled_inputs(spark.createDataFrame(rows, "key int, a string, b double, same double"), ["a", "b", "same"], 42).collect()
+    for name in ("a", "b", "same"):
+        part = sorted(tuple(r[c] for c in ("key", "a", "b", "same")) for r in found if r.shuffled == name)
+        at = ("key", "a", "b", "same").index(name)
+        assert [p[:at] + p[at + 1:] for p in part] == [r[:at] + r[at + 1:] for r in rows]
+        assert sorted(p[at] for p in part) == sorted(r[at] for r in rows)
+        assert name == "same" or [p[at] for p in part] != [r[at] for r in rows]
+
+
+def test_effects_of_inputs_add_up_to_the_winners_metrics(spark, data_root):
+    found = models.winner_input_effects(spark, os.path.join(data_root, "sf0.001"), names=["logistic_regression"]).collect()
+    assert sorted(r.feature for r in found) == sorted([*fx.CATEGORICAL, *fx.NUMERIC])
+    assert len({round(r.recall + r.recall_drop, 9) for r in found}) == len({round(r.roc_auc + r.roc_auc_drop, 9) for r in found}) == 1
+    assert max(r.roc_auc_drop for r in found) > 0
+
+
 def test_forecasts_come_from_the_newest_row_of_each_series(spark, data_root, tmp_path):
     base, out = os.path.join(data_root, "sf0.001"), f"file://{tmp_path}/out"
     for _ in range(2):
