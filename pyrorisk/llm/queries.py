@@ -54,14 +54,25 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+#: An e-mail address, as it is masked before training.
+EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+
+
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after documents labelled toxic are taken out."""
+    """Documents and tokens by source, language and tokenizer, kept current through three batches.
+
+    The first inserts all documents, the second revises the counts of those in which
+    e-mail addresses were masked, the third deletes those labelled toxic.
+    """
     ledger = token_rollup.TokenLedger(spark, _new_folder(spark, "token-ledger"))
     version = "byte_bpe_50k"
-    ledger.commit(0, token_rollup.count_tokens(read_table(spark, folder, "documents"), token_file(f"{version}.tiktoken"), version))
+    docs = read_table(spark, folder, "documents")
+    ledger.commit(0, token_rollup.count_tokens(docs, token_file(f"{version}.tiktoken"), version))
+    masked = docs.filter(F.col("doc_id").isNotNull() & F.col("text").rlike(EMAIL)).withColumn("text", F.regexp_replace("text", EMAIL, "[email]"))
+    ledger.commit(1, token_rollup.count_tokens(masked, token_file(f"{version}.tiktoken"), version))
     toxic = read_table(spark, folder, "labels").filter("toxic = 1").select(F.col("doc_id").cast("long"))
     nothing = F.lit(None)
-    ledger.commit(1, toxic.select("doc_id", F.lit(version).alias("tokenizer"), nothing.cast("string").alias("source"),
+    ledger.commit(2, toxic.select("doc_id", F.lit(version).alias("tokenizer"), nothing.cast("string").alias("source"),
                                   nothing.cast("string").alias("lang"), nothing.cast("long").alias("n_tokens")))
     return ledger.totals()
 

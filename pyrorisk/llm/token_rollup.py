@@ -52,11 +52,12 @@ class TokenLedger:
         """Apply ``changes`` (columns of ENTRY_SCHEMA) as batch ``batch_id``; ids must rise from batch to batch.
 
         A null n_tokens deletes the document's count. Rows of one batch that repeat a
-        document and tokenizer count once, by the greatest count. Rows without a
-        doc_id cannot be revised later and are left out.
+        document and tokenizer count once, by the greatest count. Rows without a doc_id
+        each count as a document of their own, which can't be revised later.
         """
-        new = (changes.filter(F.col("doc_id").isNotNull()).groupBy(*KEY)
-               .agg(F.max(F.struct("n_tokens", "source", "lang")).alias("_new")).select(*KEY, "_new.*"))
+        named = (changes.filter(F.col("doc_id").isNotNull()).groupBy(*KEY)
+                 .agg(F.max(F.struct("n_tokens", "source", "lang")).alias("_new")).select(*KEY, "_new.*"))
+        new = named.unionByName(changes.filter(F.col("doc_id").isNull()).select(*named.columns))
         self.entries.write(new.select("doc_id", "tokenizer", "source", "lang", "n_tokens"), batch_id)
         logged = self.entries.read(ENTRY_SCHEMA)
         added = logged.filter(F.col("batch_id") == batch_id).drop("batch_id")

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 
-from pyrorisk.llm import (byte_bpe, encoding, language_model, license_scan, near_duplicates, packing, quality_rules, repeated_text,
+from pyrorisk.llm import (byte_bpe, encoding, language_model, license_scan, near_duplicates, packing, quality_rules, queries, repeated_text,
                           token_files, token_rollup, vector_search)
 
 WORDS = "fire smoke river stone cloud ember ridge valley storm ash pine ÉTÉ naïve über light".split()
@@ -229,11 +230,24 @@ def test_token_files_read_back_in_order(spark, docs, rows, tmp_path):
 
 def test_token_ledger_commits_are_idempotent(spark, tmp_path):
     ledger = token_rollup.TokenLedger(spark, f"file://{tmp_path}/ledger")
-    first = spark.createDataFrame([(1, "t", "a", "en", 5), (2, "t", "a", "en", 7), (2, "t", "a", "en", 7)], token_rollup.ENTRY_SCHEMA)
+    first = spark.createDataFrame([(1, "t", "a", "en", 5), (2, "t", "a", "en", 7), (2, "t", "a", "en", 7),
+                                   (None, "t", "b", "en", 3), (None, "t", "b", "en", 3)], token_rollup.ENTRY_SCHEMA)
     second = spark.createDataFrame([(1, "t", "b", "en", 6), (2, "t", None, None, None)], token_rollup.ENTRY_SCHEMA)
     for batch_id, changes in ((0, first), (1, second), (1, second)):
         ledger.commit(batch_id, changes)
-    assert [tuple(r) for r in ledger.totals().collect()] == [("b", "en", "t", 1, 6)]
+    assert [tuple(r) for r in ledger.totals().collect()] == [("b", "en", "t", 3, 12)]
+
+
+def test_token_totals_after_masking_and_deletion(spark, tmp_path):
+    # Made-up documents and addresses.
+    texts = {1: "write to ana@example.org or to b.c@mail.example.org now", 2: "no address @ all", 3: "gone", 4: None}
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in texts.items()], "doc_id bigint, text string, lang string, source string")
+    docs.write.parquet(f"file://{tmp_path}/documents.parquet")
+    spark.createDataFrame([(3, 1), (2, 0)], "doc_id bigint, toxic int").write.parquet(f"file://{tmp_path}/labels.parquet")
+    kept = ["write to [email] or to [email] now", texts[2], ""]
+    encoder = tokenizers.Tokenizer.from_file(encoding.token_file("byte_bpe_50k.json"))
+    n = sum(len(encoder.encode(t, add_special_tokens=False).ids) for t in kept)
+    assert [tuple(r) for r in queries.token_totals(spark, f"file://{tmp_path}").collect()] == [("web", "en", "byte_bpe_50k", 3, n)]
 
 
 def test_top_inner_products_match_brute_force(spark):
