@@ -264,6 +264,20 @@ def test_top_inner_products_match_brute_force(spark):
     same_rows(map(tuple, found), expected)
 
 
+def test_vectors_reach_their_queries_one_by_one_in_bounded_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SLOT_ROWS", 100)
+    monkeypatch.setattr(vector_search, "GROUP_VALUES", 60)
+    table = spark.createDataFrame([(i, [i] * (2 + i % 2)) for i in range(600)], "vec_id bigint, vector array<bigint>")
+    cells = vector_search.dealt(table, table.filter("vec_id < 40")).toArrow()
+    for batch_rows in (7, 10_000):
+        met = []
+        for asked, shard in vector_search.meetings(iter(cells.to_batches(batch_rows)), 30):
+            # A task holds some of the queries and a shard, however many rows there are.
+            assert 0 < shard.num_rows <= 30 and 0 < asked.num_rows < 40
+            met += [(q, v) for q in asked["vec_id"].to_pylist() for v in vector_search.matrix(shard)[:, 0].astype(int).tolist()]
+        assert sorted(met) == [(q, v) for q in range(40) for v in range(q % 2, 600, 2)]
+
+
 def test_license_phrases_and_altered_notices(spark):
     texts = ["CC-BY here, cc by there", "Released under the very MIT license.", "All rights reserved; all rights are reserved", None]
     found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
