@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyrorisk.llm.vector_search import dealt, matrix, meetings
 from pyrorisk.operators.components import staged
 
 SHARD_ROWS = 8192
@@ -27,11 +28,8 @@ FANOUT = 8
 #: Coordinates that rows are tiled by after their label.
 TILED_BY = 2
 BLOCK_ANCHORS = 512
-#: Blocks of anchors whose kth best scores a task remembers.
-REMEMBERED_BLOCKS = 4096
 NO_LIMIT = 2**62
 
-PACKED = "dim int, ids binary, labels binary, vectors binary"
 WANTED = "array<struct<key: bigint, low: bigint, high: bigint>>"
 
 
@@ -124,61 +122,31 @@ def search(tree: PackedBoxes, anchor_id: int, anchor: np.ndarray, label: int, sa
             best.add(scores, ids)
 
 
-def _pack(rows: DataFrame) -> DataFrame:
-    """Shards of up to SHARD_ROWS rows (vec_id, label, vector) of one dimension; nothing is shuffled."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[int, int, list[int]]]] = {}
-
-        def out(dim: int) -> pa.RecordBatch:
-            ids, labels, vectors = zip(*held.pop(dim))
-            return pa.RecordBatch.from_pydict({
-                "dim": pa.array([dim], pa.int32()), "ids": [np.array(ids, "<i8").tobytes()],
-                "labels": [np.array(labels, "<i8").tobytes()], "vectors": [np.array(vectors, "<f8").tobytes()]})
-
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                held.setdefault(len(row[2]), []).append(row)
-                if len(held[len(row[2])]) == SHARD_ROWS:
-                    yield out(len(row[2]))
-        for dim in list(held):
-            yield out(dim)
-
-    return rows.select("vec_id", "label", "vector").mapInArrow(pack, PACKED)
-
-
-def _best_rows(shards: DataFrame, anchors: DataFrame, same: bool, k: int) -> DataFrame:
+def _best_rows(rows: DataFrame, anchors: DataFrame, same: bool, k: int) -> DataFrame:
     """anchor_id, key, rank, vec_id and score: the k best rows for each wanted range of scores of each anchor.
 
     ``anchors`` has vec_id, label, vector and ``wanted``, the ranges with their keys.
-    Every block of anchors meets every shard once.
+    Every anchor meets every row once.
     """
-    slots = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = shards.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-anchors.count() // BLOCK_ANCHORS))))
-    blocks = (anchors.withColumn("block", block).withColumn("dim", F.size("vector")).groupBy("dim", "block")
-              .agg(F.collect_list(F.struct("vec_id", "label", "vector", "wanted")).alias("anchors"))
-              .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))))
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lows: dict[int, dict[tuple[int, int], float]] = {}
-        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
-            ids, labels = (np.frombuffer(row[name], "<i8") for name in ("ids", "labels"))
-            tree = PackedBoxes(ids, labels, np.frombuffer(row["vectors"], "<f8").reshape(len(ids), -1))
-            if len(lows) > REMEMBERED_BLOCKS:
-                lows.clear()
-            low, found = lows.setdefault(row["block"], {}), []
-            vectors = np.array([anchor["vector"] for anchor in row["anchors"]], np.float64)
-            for anchor, vector, least, greatest in zip(row["anchors"], vectors, *tree.intervals(vectors)):
-                anchor_id = anchor["vec_id"]
-                wanted = [Best(k, max(w["low"], low.get((anchor_id, w["key"]), w["low"])), w["high"]) for w in anchor["wanted"]]
-                search(tree, anchor_id, vector, anchor["label"], same, least, greatest, wanted)
-                for w, best in zip(anchor["wanted"], wanted):
-                    low[anchor_id, w["key"]] = best.low
-                    found += [(anchor_id, w["key"], vec_id, int(score)) for vec_id, score in zip(best.ids.tolist(), best.scores)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["anchor_id", "key", "vec_id", "score"])
-
-    found = shards.join(blocks, ["slot", "dim"]).mapInArrow(find, "anchor_id bigint, key bigint, vec_id bigint, score bigint")
+        now = None
+        for asked, shard in meetings(batches, SHARD_ROWS):
+            if asked is not now:
+                now, vectors, low = asked, matrix(asked), {}
+                ids, labels, ranges = (asked.column(name).to_pylist() for name in ("vec_id", "label", "wanted"))
+            tree = PackedBoxes(*(shard.column(name).to_numpy() for name in ("vec_id", "label")), matrix(shard))
+            for start in range(0, len(ids), BLOCK_ANCHORS):
+                found = []
+                for i, (least, greatest) in enumerate(zip(*tree.intervals(vectors[start:start + BLOCK_ANCHORS])), start):
+                    wanted = [Best(k, low.get((ids[i], w["key"]), w["low"]), w["high"]) for w in ranges[i]]
+                    search(tree, ids[i], vectors[i], labels[i], same, least, greatest, wanted)
+                    for w, best in zip(ranges[i], wanted):
+                        low[ids[i], w["key"]] = best.low
+                        found += [(ids[i], w["key"], vec_id, int(score)) for vec_id, score in zip(best.ids.tolist(), best.scores)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["anchor_id", "key", "vec_id", "score"])
+
+    found = dealt(rows, anchors).mapInArrow(find, "anchor_id bigint, key bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
@@ -198,14 +166,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
     usable = vectors.filter("vec_id is not null and label is not null and size(vector) > 0")
     once = usable.groupBy(F.col("vec_id").cast("long")).agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "vector")).alias("row"))
     rows = staged(once.select("vec_id", "row.*"), "vectors")
-    shards, anchors = staged(_pack(rows), "shards"), rows.filter(is_anchor)
+    anchors = rows.filter(is_anchor)
     everything = F.array(F.struct(F.lit(0).alias("key"), F.lit(-NO_LIMIT).alias("low"), F.lit(NO_LIMIT).alias("high")))
-    near = staged(_best_rows(shards, anchors.withColumn("wanted", everything.cast(WANTED)), True, positives)
+    near = staged(_best_rows(rows, anchors.withColumn("wanted", everything.cast(WANTED)), True, positives)
                   .select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
     # Whole scores s with least * p <= 100 * s <= greatest * p.
     window = F.struct(F.col("positive_id").alias("key"), (-F.floor(-F.col("positive_score") * least_percent / 100)).alias("low"),
                       F.floor(F.col("positive_score") * greatest_percent / 100).alias("high"))
     windows = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(window).cast(WANTED).alias("wanted"))
-    far = _best_rows(shards, anchors.join(windows, "vec_id"), False, negatives).withColumnRenamed("key", "positive_id")
+    far = _best_rows(rows, anchors.join(windows, "vec_id"), False, negatives).withColumnRenamed("key", "positive_id")
     return far.join(near, ["anchor_id", "positive_id"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pyrorisk.llm import hard_negatives, sentence_pieces, whitening
+from pyrorisk.llm import hard_negatives, sentence_pieces, vector_search, whitening
 from pyrorisk.llm.encoding import token_file
 
 VECTORS = "vec_id bigint, label int, vector array<bigint>"
@@ -63,6 +64,21 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, leaf):
     assert hard_negatives.hard_negatives(table.limit(0), "true").count() == 0
 
 
+def test_anchors_and_vectors_reach_the_search_row_by_row(spark, monkeypatch):
+    sizes = []
+
+    def recorded(rows, anchors):
+        cells = vector_search.dealt(rows, anchors)
+        sizes.append(cells.agg(F.max(F.size("vector")), F.count("*"), F.count("wanted")).first())
+        return cells
+
+    monkeypatch.setattr(hard_negatives, "dealt", recorded)
+    table = spark.createDataFrame([(i, i % 3, [i % 7 + 1, i % 5 + 1]) for i in range(300)], VECTORS)
+    assert hard_negatives.hard_negatives(table, "vec_id % 100 = 0").count() > 0
+    # Neither search copies the vectors for each of its anchors.
+    assert [tuple(s) for s in sizes] == [(2, 303, 3)] * 2
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return token_file("piece_bpe_32k.model")
