@@ -8,7 +8,9 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pyrorisk.operators import classifiers as clf
 from pyrorisk.operators import evaluation as ev
@@ -43,6 +45,22 @@ def test_exact_knn_matches_brute_force_with_ties(spark):
         assert got[q] == pytest.approx(ty[nearest].mean())
 
 
+def test_neighbours_of_rows_with_many_categories_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    n, slots = 900, 60_000
+    category, x, y = rng.integers(0, 150, n) * 400, rng.integers(0, 4, (n, 2)) / 2, rng.integers(0, 2, n)
+    rows = [(i, f"R{i}", "Pampa", dt.date(2025, 1, 1), Vectors.sparse(slots, [int(category[i]), slots - 2, slots - 1], [1.0, *x[i]]), int(y[i]))
+            for i in range(n)]
+    schema = StructType.fromDDL("row_id long, region string, biome string, obs_date date").add("features", VectorUDT()).add("label", "integer")
+    frame = spark.createDataFrame(rows, schema)
+    train, test = frame.where("row_id >= 100"), frame.where("row_id < 100")
+    got = {r["row_id"]: r["score"] for r in neighbors.ExactKnn(train, k=7).score(test).collect()}
+    names = np.array([f"R{i}" for i in range(100, n)])
+    for q in range(100):
+        d = ((x[100:] - x[q]) ** 2).sum(axis=1) + 2 * (category[100:] != category[q])
+        assert got[q] == pytest.approx(y[100:][np.lexsort((names, d))[:7]].mean())
+
+
 def test_cluster_probe_knn_is_exact_when_every_cluster_is_probed(spark):
     rng = np.random.default_rng(5)
     tx, ty = rng.normal(size=(80, 3)), rng.integers(0, 2, size=80)
