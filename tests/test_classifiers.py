@@ -61,6 +61,22 @@ def test_neighbours_of_rows_with_many_categories_match_brute_force(spark):
         assert got[q] == pytest.approx(y[100:][np.lexsort((names, d))[:7]].mean())
 
 
+def test_neighbours_meet_in_every_task(spark):
+    rng = np.random.default_rng(9)
+    frame = _frame(spark, rng.normal(size=(300, 2)), rng.integers(0, 2, 300))
+    train, test = frame.where("row_id >= 100"), frame.where("row_id < 100")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exact = neighbors.ExactKnn(train, k=7, train_block=16, query_block=8).score(test)
+        probed = neighbors.ClusterProbeKnn(train, k=7, clusters=2, probes=2, train_block=16).score(test)
+        want = {r["row_id"]: r["score"] for r in neighbors.ExactKnn(train, k=7).score(test).collect()}
+        for scored in (exact, probed):
+            assert {r["row_id"]: r["score"] for r in scored.collect()} == pytest.approx(want)
+        assert len(want) == 100
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_cluster_probe_knn_is_exact_when_every_cluster_is_probed(spark):
     rng = np.random.default_rng(5)
     tx, ty = rng.normal(size=(80, 3)), rng.integers(0, 2, size=80)
