@@ -144,6 +144,31 @@ def test_extra_trees_fit_pure_leaves_on_training_rows(spark):
     assert 0.0 <= leaves[0] and leaves[1] <= 1.0
 
 
+def _rows_with_regions(spark, n, regions):
+    rng = np.random.default_rng(4)
+    region, x = rng.integers(0, regions, n), rng.normal(size=(n, 2))
+    y = (x[:, 0] + region % 3 > 1).astype(int)
+    rows = [(i, f"R{region[i]}", "Pampa", dt.date(2025, 1, 1), Vectors.sparse(regions + 2, [int(region[i]), regions, regions + 1], [1.0, *x[i]]),
+             int(y[i]), float(1 + y[i])) for i in range(n)]
+    schema = StructType.fromDDL("row_id long, region string, biome string, obs_date date").add("features", VectorUDT())
+    return spark.createDataFrame(rows, schema.add("label", "integer").add("weight", "double"))
+
+
+def test_extra_trees_learn_from_rows_with_many_regions(spark):
+    frame = _rows_with_regions(spark, 1500, 3000)
+    scored = trees.fit_extra_trees(frame, trees_count=3).score(frame).collect()
+    assert len(scored) == 1500 and all(r["score"] == float(r["label"]) for r in scored)
+
+
+def test_extra_trees_are_the_same_when_large_nodes_are_split_over_all_tasks(spark):
+    frame = _rows_with_regions(spark, 600, 40)
+    train, test = frame.where("row_id >= 150"), frame.where("row_id < 150")
+    inside, spread = (trees.fit_extra_trees(train, trees_count=2, subtree_rows=n) for n in (1000, 400))
+    assert len(inside.crown.tree) == 2 < len(spread.crown.tree)
+    want, got = ({r["row_id"]: r["score"] for r in m.score(test).collect()} for m in (inside, spread))
+    assert len(got) == 150 and got == pytest.approx(want)
+
+
 def test_rbf_svm_separates_a_ring_a_linear_model_cannot(spark):
     rng = np.random.default_rng(7)
     angle = rng.uniform(0, 2 * math.pi, 300)
