@@ -9,10 +9,8 @@ per-node or per-bin totals ever reaches the driver.
   candidates. The rows of a node that is small enough then go to one task, which grows
   the whole subtree. Subtrees are kept as a DataFrame because they grow with the
   training set; scoring sends each row to its subtree in every tree.
-* AdaBoost bins every feature once (approximate quantiles), then each round is one
-  weighted histogram aggregate of (feature, bin, label); the driver scans that small
-  histogram for the best Gini stump. Row weights are recomputed from the stumps so
-  far on the one persisted training frame, so lineage does not grow.
+* AdaBoost adds up the weights of each bin in one pass per round, from which the best
+  Gini stump of all slots follows (:mod:`pyrorisk.operators.binned_rows`).
 """
 
 from __future__ import annotations
@@ -24,11 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyrorisk.operators.binned_rows import Block, binned_blocks, cuts_over_tasks, slot_count
+from pyrorisk.operators.boosting import Rounds, SmallTree, sum_of_trees
 from pyrorisk.operators.neighbors import used_slots
 from pyrorisk.operators.tree_rows import TreeRows, best_candidates, children, chunks, grow, uniform
 from pyrorisk.session import checkpoint_dir
@@ -41,15 +40,6 @@ SUBTREE_ROWS = 1 << 17
 NODE_COLUMNS = ["feature", "threshold", "left", "share"]
 
 
-def _feature_count(df: DataFrame, col: str = "f") -> int:
-    return int(df.select(F.size(col)).first()[0])
-
-
-def _slot_count(df: DataFrame) -> int:
-    vector = F.unwrap_udt("features")
-    return int(df.select(F.coalesce(vector["size"], F.size(vector["values"]))).first()[0])
-
-
 @dataclass
 class Crown:
     """The upper nodes of all trees, the roots first; a subtree hangs at each node without a left child (-1)."""
@@ -218,7 +208,7 @@ def fit_extra_trees(train: DataFrame, trees_count: int = 100, seed: int = 42, su
     wins. Nodes grow until pure or unsplittable; every split leaves weight on both sides,
     so growth ends.
     """
-    k = max(1, int(math.sqrt(_slot_count(train))))
+    k = max(1, int(math.sqrt(slot_count(train))))
     rows = used_slots(train).select("slots", "values", F.col("label").cast("double").alias("y"), F.col("weight").cast("double").alias("w"))
     crown = _grow_crown(rows, trees_count, k, seed, subtree_rows)
 
@@ -239,89 +229,49 @@ class AdaBoostModel:
 
     stumps: list[tuple[int, float, int, int, float]]
 
-    def vote(self, f: Column) -> Column:
-        """Share of the alpha that votes class 1 for the feature array ``f``."""
-        total = sum(a for *_, a in self.stumps)
-        ones = [F.when(f[j] <= t, F.lit(float(lc))).otherwise(F.lit(float(rc))) * a for j, t, lc, rc, a in self.stumps]
-        return _sum(ones) / F.lit(total)
-
     def score(self, df: DataFrame) -> DataFrame:
-        out = df.withColumn("score", self.vote(vector_to_array("features")))
-        return out.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
-
-
-def _sum(cols: list[Column]) -> Column:
-    out = cols[0]
-    for c in cols[1:]:
-        out = out + c
-    return out
-
-
-def bin_edges(rows: DataFrame, d: int, bins: int = ADABOOST_BINS) -> list[list[float]]:
-    """Per feature, the distinct approximate quantiles that bound at most ``bins`` bins (d x bins values)."""
-    probs = [i / bins for i in range(1, bins)]
-    got = rows.agg(*[F.array_sort(F.array_distinct(F.percentile_approx(F.col("f")[j], probs, 10_000))).alias(f"e{j}")
-                     for j in range(d)]).first()
-    return [[float(x) for x in (got[f"e{j}"] or [])] for j in range(d)]
-
-
-def best_stump(hist: list, edges: list[list[float]]) -> tuple[int, float, int, int, float] | None:
-    """From (feature, bin, label, weight) totals, the lowest-Gini stump and its weighted error."""
-    d = len(edges)
-    best = None
-    for j in range(d):
-        nb = len(edges[j]) + 1
-        w = np.zeros((nb, 2))
-        for jj, b, y, s in hist[j]:
-            w[b, y] += s
-        cum = np.cumsum(w, axis=0)[:-1]
-        total = w.sum(axis=0)
-        right = total - cum
-        lw, rw = cum.sum(axis=1), right.sum(axis=1)
-        ok = (lw > 0) & (rw > 0)
-        if not ok.any():
-            continue
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gini = np.where(ok, 2 * cum[:, 0] * cum[:, 1] / lw + 2 * right[:, 0] * right[:, 1] / rw, np.inf)
-        b = int(np.argmin(gini))
-        if best is None or gini[b] < best[0] - 1e-12:
-            lc = int(cum[b, 1] > cum[b, 0])
-            rc = int(right[b, 1] > right[b, 0])
-            err = (cum[b, 1 - lc] + right[b, 1 - rc]) / total.sum()
-            best = (gini[b], j, edges[j][b], lc, rc, float(err))
-    return None if best is None else best[1:]
+        """Share of the alpha that votes class 1; prediction when it exceeds 0.5."""
+        trees = [stump_tree(j, t, [left * alpha, right * alpha]) for j, t, left, right, alpha in self.stumps]
+        total = sum(alpha for *_, alpha in self.stumps) or 1.0
+        scored = sum_of_trees(df, trees, "score").withColumn("score", F.col("score") / F.lit(float(total)))
+        return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+
+
+def stump_tree(slot: int, threshold: float, values: list[float]) -> SmallTree:
+    return SmallTree(np.array([slot, 0, 0]), np.array([threshold, 0.0, 0.0]), np.array([1, -1, -1]), np.array([0.0, *values]))
 
 
 def fit_adaboost(train: DataFrame, rounds: int = 50, bins: int = ADABOOST_BINS) -> AdaBoostModel:
     """Discrete AdaBoost (SAMME, two classes, rate 1) over weighted-Gini stumps on binned features."""
-    rows = train.select(vector_to_array("features").alias("f"), F.col("label").cast("int").alias("y"))
-    d = _feature_count(rows)
-    edges = bin_edges(rows, d, bins)
-    edge_lit = F.array(*[F.array(*[F.lit(x) for x in e]) if e else F.array().cast("array<double>") for e in edges])
-    binned = rows.withColumn("b", F.transform("f", lambda v, j: F.size(F.filter(edge_lit[j], lambda e: e < v))))
-    checkpoint_dir(train.sparkSession)
-    binned = binned.checkpoint(eager=True)
+    blocks, found, slots = binned_blocks(train, bins)
+
+    def missed(block: Block, tree: SmallTree) -> np.ndarray:
+        """The alpha of the rows that a stump gets wrong; its leaves hold alpha for class 1 and -alpha for class 0."""
+        votes = tree.value[tree.leaves(block.rows)]
+        return np.where((votes > 0) != (block.rows.y > 0), np.abs(votes), 0.0)
+
+    state = Rounds(blocks, missed)
     stumps: list[tuple[int, float, int, int, float]] = []
-    log_w = F.lit(0.0)
     for _ in range(rounds):
-        hist_rows = (binned.select("y", F.exp(log_w).alias("w"), F.posexplode("b").alias("j", "bin"))
-                     .groupBy("j", "bin", "y").agg(F.sum("w").alias("s")).collect())
-        hist: list[list] = [[] for _ in range(d)]
-        for r in hist_rows:
-            hist[r["j"]].append((r["j"], r["bin"], r["y"], r["s"]))
-        found = best_stump(hist, edges)
-        if found is None:
-            break
-        j, t, lc, rc, err = found
-        if err <= 0:
-            stumps.append((j, t, lc, rc, 1.0))
+        current = state.current()
+
+        def placed(block: Block) -> Iterator[tuple[TreeRows, np.ndarray, np.ndarray]]:
+            weight = np.exp(current(block).state)
+            yield block.rows, np.zeros(len(weight), dtype=np.int64), np.stack([np.ones(len(weight)), weight, weight * block.rows.y])
+
+        best = cuts_over_tasks(state.blocks, slots, 1, placed, min_leaf=1, choose=lambda cuts: cuts.best(least=-1.0))
+        if not len(best.node):
             break
-        if err >= 0.5:
-            if not stumps:
-                stumps.append((j, t, lc, rc, 1.0))
+        sides = [(side[1, 0] - side[2, 0], side[2, 0]) for side in (best.left, best.total - best.left)]
+        left, right = (int(ones > zeros) for zeros, ones in sides)
+        error = max(sum(min(side) for side in sides) / best.total[1, 0], 0.0)
+        stump = int(best.slot[0]), float(found.threshold(best.slot, best.code)[0]), left, right
+        if error < 1e-12 or error >= 0.5:
+            if error < 0.5 or not stumps:
+                stumps.append((*stump, 1.0))
             break
-        alpha = math.log((1 - err) / err)
-        stumps.append((j, t, lc, rc, alpha))
-        pred = F.when(F.col("f")[j] <= t, F.lit(lc)).otherwise(F.lit(rc))
-        log_w = log_w + F.when(pred != F.col("y"), F.lit(alpha)).otherwise(F.lit(0.0))
+        alpha = math.log((1 - error) / error)
+        stumps.append((*stump, alpha))
+        state.add(stump_tree(stump[0], float(best.code[0]), [alpha * (2 * left - 1), alpha * (2 * right - 1)]))
+    state.end()
     return AdaBoostModel(stumps)
