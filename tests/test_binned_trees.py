@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql.types import StructType
 
-from pyrorisk.operators import binned_rows, boosting, trees
+from pyrorisk.operators import binned_rows, boosting, forests, trees
 
 SLOTS = 60_000
 
@@ -57,3 +57,12 @@ def test_the_first_split_is_that_of_brute_force(many_categories):
 
     found = binned_rows.cuts_over_tasks(blocks, slots, 1, placed, 1, choose=lambda cuts: cuts)
     assert dict(zip(found.slot.tolist(), found.gain.tolist())) == pytest.approx(want)
+
+
+def test_a_tree_is_the_same_grown_over_all_tasks_or_in_one(many_categories):
+    frame, *_ = many_categories
+    found = [forests.fit_forest(frame, 1, 30, 1, 256, 42, subtree_rows=size) for size in (60, 10_000)]
+    assert len(found[0].crown.tree) > 1 == len(found[1].crown.tree)
+    scores = [{r.row_id: r.score for r in model.score(frame).collect()} for model in found]
+    assert scores[0] == scores[1] and _right(found[0], frame) == 1
+    assert found[0].importances(SLOTS) == pytest.approx(found[1].importances(SLOTS))
