@@ -59,6 +59,21 @@ def test_the_first_split_is_that_of_brute_force(many_categories):
     assert dict(zip(found.slot.tolist(), found.gain.tolist())) == pytest.approx(want)
 
 
+def test_histogram_boosting_keeps_rows_in_every_leaf(many_categories):
+    frame, *_ = many_categories
+    model = boosting.fit_boosted_trees(frame, rounds=1, depth=5, rate=0.1, bins=255, min_leaf=20)
+    tree = model.trees[0]
+    leaves = np.concatenate(frame.select("features").rdd.map(lambda r: _leaf(tree, r.features)).glom().collect())
+    assert np.unique(leaves, return_counts=True)[1].min() >= 20 and len(np.unique(leaves)) == (tree.left < 0).sum()
+
+
+def _leaf(tree, features) -> int:
+    at = 0
+    while tree.left[at] >= 0:
+        at = tree.left[at] + int(features[int(tree.feature[at])] > tree.threshold[at])
+    return int(at)
+
+
 def test_a_tree_is_the_same_grown_over_all_tasks_or_in_one(many_categories):
     frame, *_ = many_categories
     found = [forests.fit_forest(frame, 1, 30, 1, 256, 42, subtree_rows=size) for size in (60, 10_000)]
