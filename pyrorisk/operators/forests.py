@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ from pyrorisk.operators.components import staged
 from pyrorisk.operators.tree_rows import TreeRows, children, hash_of, uniform
 from pyrorisk.operators.trees import SUBTREE_ROWS, Crown, ExtraTreesModel
 
+#: Levels after which the blocks keep how far their rows came.
+KEPT_LEVELS = 5
 SUBTREE = "part int, feature array<long>, threshold array<double>, left array<long>, share array<double>, gain array<double>"
 #: Chances of being drawn at most 0, 1, 2, ... times, when as many rows are drawn as there are.
 DRAWS = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(12)])
@@ -77,34 +79,78 @@ class ForestModel(ExtraTreesModel):
         return values / (values.sum() or 1.0)
 
 
-def _grow_crown(blocks: RDD, slots: int, growth: Growth, subtree_rows: int) -> tuple[Crown, np.ndarray, np.ndarray]:
-    """The nodes split over all tasks, with the depth and gain of each."""
-    crown = Crown.roots(growth.trees_count)
+def _reached(block: Block, crown: Crown, trees_count: int) -> Iterator[np.ndarray]:
+    """Per tree, the node where each row leaves the crown; the block may know how far its rows came before."""
+    for tree in range(trees_count):
+        start = block.state[tree].astype(np.int64) if block.state.ndim == 2 else np.full(len(block.ids), tree)
+        yield block.rows.walk(start, crown.feature, crown.threshold, crown.left)
+
+
+def _of_slots(rows: TreeRows, at: np.ndarray, wanted: np.ndarray) -> TreeRows:
+    """``rows`` with the entries of the slots that their node wants, ``wanted`` being a table of nodes and slots."""
+    common = wanted[:, rows.common].any(axis=0)
+    node = at[rows.row]
+    kept = (node >= 0) & wanted[node, rows.slot]
+    return TreeRows(rows.common[common], rows.columns[common], rows.row[kept], rows.slot[kept], rows.value[kept], rows.y, rows.w)
+
+
+def _drawn_over_tasks(blocks: RDD, slots: int, growth: Growth, crown: Crown, nodes: np.ndarray, tried: int) -> Cuts:
+    """The cuts that ``nodes`` draw from their ``tried`` slots of smallest hash."""
+
+    def placed(block: Block) -> Iterator[tuple[TreeRows, np.ndarray, np.ndarray]]:
+        for tree, reached in enumerate(_reached(block, crown, growth.trees_count)):
+            own = np.flatnonzero(crown.tree[nodes] == tree)
+            if not len(own):
+                continue
+            number = np.full(len(crown.tree), -1)
+            number[nodes[own]] = np.arange(len(own))
+            rows, at, stats = block.rows, number[reached], growth.sample(block, tree)
+            if tried < slots:
+                wanted = np.zeros((len(own), slots), dtype=bool)
+                for i, node in enumerate(nodes[own]):
+                    order = hash_of(np.int32(growth.seed), np.int32(tree), crown.ids[node], np.arange(slots, dtype=np.int32))
+                    wanted[i, np.argpartition(order, tried)[:tried]] = True
+                rows = _of_slots(rows, at, wanted)
+            inside = np.flatnonzero((at >= 0) & (stats[0] > 0))
+            if len(inside):
+                yield rows.take(inside), own[at[inside]], stats[:, inside]
+
+    tree, ids = crown.tree[nodes], crown.ids[nodes]
+    return cuts_over_tasks(blocks, slots, len(nodes), placed, growth.min_leaf, lambda cuts: growth.drawn(cuts, tree, ids))
+
+
+def _grow_crown(blocks: RDD, slots: int, growth: Growth, subtree_rows: int) -> tuple[RDD, Crown, np.ndarray, np.ndarray]:
+    """The blocks, and the nodes split over all tasks with the depth and gain of each."""
+    crown, before = Crown.roots(growth.trees_count), None
     depth, gains = np.zeros(growth.trees_count, dtype=np.int64), np.zeros(growth.trees_count)
     rows = blocks.map(lambda block: len(block.ids)).sum()
     large = np.arange(growth.trees_count) if rows > subtree_rows else np.zeros(0, dtype=np.int64)
+    # Most slots vary in a large node, so a few more than it draws are enough; nodes where they are not try all.
+    k = growth.candidates or slots
+    tried = min(2 * k + 32, slots)
     for level in range(growth.max_depth):
         if not len(large):
             break
-
-        def placed(block: Block, crown: Crown = crown, large: np.ndarray = large) -> Iterator[tuple[TreeRows, np.ndarray, np.ndarray]]:
-            number = np.full(len(crown.tree), -1)
-            number[large] = np.arange(len(large))
-            for tree, reached in enumerate(crown.reached(block.rows, growth.trees_count)):
-                stats, at = growth.sample(block, tree), number[reached]
-                inside = np.flatnonzero((at >= 0) & (stats[0] > 0))
-                if len(inside):
-                    yield block.rows.take(inside), at[inside], stats[:, inside]
-
-        tree, ids = crown.tree[large], crown.ids[large]
-        cuts = cuts_over_tasks(blocks, slots, len(large), placed, growth.min_leaf, lambda cuts, t=tree, i=ids: growth.drawn(cuts, t, i)).best()
+        cuts = _drawn_over_tasks(blocks, slots, growth, crown, large, tried)
+        short = np.flatnonzero(np.bincount(cuts.node, minlength=len(large)) < k)
+        if tried < slots and len(short):
+            more = _drawn_over_tasks(blocks, slots, growth, crown, large[short], slots)
+            more.node = short[more.node]
+            cuts = Cuts.joined([cuts.take(np.flatnonzero(~np.isin(cuts.node, short))), more])
+        cuts = cuts.best()
         nodes, n = large[cuts.node], len(crown.tree)
         crown = crown.split(nodes, cuts.slot, cuts.code)
         gains[nodes] = cuts.gain
         gains, depth = np.append(gains, np.zeros(2 * len(nodes))), np.append(depth, np.full(2 * len(nodes), level + 1))
         sizes = np.stack([cuts.left[0], cuts.total[0] - cuts.left[0]], axis=1).ravel()
         large = n + np.flatnonzero(sizes > subtree_rows)
-    return crown, depth, gains
+        if before is not None:
+            before.unpersist()
+            before = None
+        if level % KEPT_LEVELS == KEPT_LEVELS - 1:
+            before, blocks = blocks, blocks.map(lambda block, crown=crown: replace(
+                block, state=np.stack(list(_reached(block, crown, growth.trees_count))).astype(np.int32))).persist(StorageLevel.MEMORY_AND_DISK)
+    return blocks, crown, depth, gains
 
 
 def _joined(parts: list[tuple[TreeRows, np.ndarray]]) -> tuple[TreeRows, np.ndarray]:
@@ -161,10 +207,10 @@ def fit_forest(train: DataFrame, trees_count: int, max_depth: int, min_leaf: int
     blocks, found, slots = binned_blocks(train, bins)
     many = trees_count > 1
     growth = Growth(trees_count, max_depth, min_leaf, max(1, math.ceil(math.sqrt(slots))) if many else None, many, seed)
-    crown, depth, gains = _grow_crown(blocks, slots, growth, subtree_rows)
+    blocks, crown, depth, gains = _grow_crown(blocks, slots, growth, subtree_rows)
 
     def dealt(block: Block) -> Iterator[tuple[int, tuple[TreeRows, np.ndarray]]]:
-        for tree, reached in enumerate(crown.reached(block.rows, trees_count)):
+        for tree, reached in enumerate(_reached(block, crown, trees_count)):
             stats = growth.sample(block, tree)
             drawn = np.flatnonzero(stats[0] > 0)
             for part in np.unique(reached[drawn]):

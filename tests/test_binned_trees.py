@@ -81,3 +81,11 @@ def test_a_tree_is_the_same_grown_over_all_tasks_or_in_one(many_categories):
     scores = [{r.row_id: r.score for r in model.score(frame).collect()} for model in found]
     assert scores[0] == scores[1] and _right(found[0], frame) == 1
     assert found[0].importances(SLOTS) == pytest.approx(found[1].importances(SLOTS))
+
+
+def test_a_forest_is_the_same_grown_over_all_tasks_or_in_one(many_categories):
+    frame, *_ = many_categories
+    found = [forests.fit_forest(frame, 5, 30, 1, 256, 42, subtree_rows=size) for size in (200, 10_000)]
+    assert len(found[0].crown.tree) > 5 == len(found[1].crown.tree)
+    scores = [{r.row_id: r.score for r in model.score(frame).collect()} for model in found]
+    assert scores[0] == pytest.approx(scores[1])
