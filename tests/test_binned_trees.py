@@ -89,3 +89,9 @@ def test_a_forest_is_the_same_grown_over_all_tasks_or_in_one(many_categories):
     assert len(found[0].crown.tree) > 5 == len(found[1].crown.tree)
     scores = [{r.row_id: r.score for r in model.score(frame).collect()} for model in found]
     assert scores[0] == pytest.approx(scores[1])
+
+
+def test_importances_of_a_forest_with_many_categories(many_categories):
+    frame, *_ = many_categories
+    values = forests.fit_forest(frame, 10, 10, 4, 256, 42).importances(SLOTS)
+    assert len(values) == SLOTS and values.min() >= 0 and values.sum() == pytest.approx(1) and values.argmax() == SLOTS - 2
